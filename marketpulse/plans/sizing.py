@@ -1,0 +1,18 @@
+"""Size checks that gate broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    Counting runs a small job; callers use it for reference tables whose size
+    does not grow with the facts. Bigger inputs are left to the planner, which
+    shuffles them.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
