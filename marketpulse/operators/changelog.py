@@ -69,7 +69,7 @@ def route_summary(changes: DataFrame) -> DataFrame:
                     topic_of(F.col("table_name"), F.col("event_type")).alias("topic"), "rows"))
 
 
-def fan_out(changes: DataFrame) -> DataFrame:
+def fan_out(changes: DataFrame, extra: tuple = ()) -> DataFrame:
     """Routed rows as ``(log_file, log_pos, row_index, topic, key, value)``:
     ``value`` is the after-image as a JSON object and ``key`` the row's id,
     which keeps each id's changes in one topic partition, in order."""
@@ -77,7 +77,7 @@ def fan_out(changes: DataFrame) -> DataFrame:
     return (routed.where(F.col("topic").isNotNull())
             .select("log_file", "log_pos", "row_index", "topic",
                     after_field(F.col("after"), "id").alias("key"),
-                    after_json(F.col("after")).alias("value")))
+                    after_json(F.col("after")).alias("value"), *extra))
 
 
 def _fields(changes: DataFrame, names: tuple[str, ...]) -> DataFrame:

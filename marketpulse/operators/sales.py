@@ -82,21 +82,15 @@ def version_intervals(versions: DataFrame) -> DataFrame:
         F.lead("execute_time").over(order).alias("valid_to"))
 
 
-def sale_details(orders: DataFrame, details: DataFrame, versions: DataFrame, as_of,
-                 within: str | None = None) -> DataFrame:
-    """The sale-detail wide table: each line with its order's fields and the
-    buyer's gender, age and level as of the pair's later capture time.
+def enrich_pairs(pairs: DataFrame, versions: DataFrame, as_of,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sale-detail rows from order/line pairs plus the buyer as of the pair's
+    later capture time (``keep`` columns of ``pairs`` are carried along).
 
-    The buyer lookup is an as-of join expressed as an equi-join on the user id
+    The buyer lookup is an as-of join written as an equi-join on the user id
     plus a range predicate over version intervals: each line meets exactly one
-    version, so nothing fans out however many orders a user has. With
-    ``within`` only pairs captured at most that far apart are kept.
+    version, so nothing fans out however many orders a user has.
     """
-    pairs = _pairs(orders, details, ["order_status", "create_time", "user_id", "create_date"])
-    if within is not None:
-        span = F.expr(f"INTERVAL {within}")
-        pairs = pairs.where(F.col("detail_arrival").between(F.col("order_arrival") - span,
-                                                            F.col("order_arrival") + span))
     pairs = pairs.withColumn("_at", F.greatest("order_arrival", "detail_arrival"))
     iv = version_intervals(versions).alias("u")
     cond = ((F.col("user_id") == F.col("u.id")) & (F.col("u.valid_from") <= F.col("_at"))
@@ -107,7 +101,21 @@ def sale_details(orders: DataFrame, details: DataFrame, versions: DataFrame, as_
         F.col("u.gender").alias("user_gender"),
         user_age(F.col("u.birthday"), as_of).alias("user_age"),
         F.col("u.user_level").alias("user_level"),
-        F.col("order_price").alias("sku_price"), "sku_name", F.col("create_date").alias("dt"))
+        F.col("order_price").alias("sku_price"), "sku_name", F.col("create_date").alias("dt"),
+        *keep)
+
+
+def sale_details(orders: DataFrame, details: DataFrame, versions: DataFrame, as_of,
+                 within: str | None = None) -> DataFrame:
+    """The sale-detail wide table: each line with its order's fields and the
+    buyer's gender, age and level as of the pair's later capture time. With
+    ``within`` only pairs captured at most that far apart are kept."""
+    pairs = _pairs(orders, details, ["order_status", "create_time", "user_id", "create_date"])
+    if within is not None:
+        span = F.expr(f"INTERVAL {within}")
+        pairs = pairs.where(F.col("detail_arrival").between(F.col("order_arrival") - span,
+                                                            F.col("order_arrival") + span))
+    return enrich_pairs(pairs, versions, as_of)
 
 
 def search_sales(sales: DataFrame, day, keyword: str) -> DataFrame:

@@ -64,10 +64,12 @@ def decode_messages(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def decode_batch(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """As :func:`decode_messages` for one micro-batch whose value-level
-    de-duplication is left to a keyed sink (no shuffle here)."""
+    de-duplication is left to a keyed sink (no shuffle here); ``value`` is kept
+    as the message key."""
     valid = mark_valid(raw.select("seq", "arrival_time", "value")).where("valid")
-    parsed = valid.select("seq", "arrival_time", J.parse_message(F.col("value")).alias("_v"))
-    cols = [F.col("seq"), F.col("arrival_time")]
+    parsed = valid.select("seq", "arrival_time", "value",
+                          J.parse_message(F.col("value")).alias("_v"))
+    cols = [F.col("seq"), F.col("arrival_time"), F.col("value")]
     cols += [J.field_text(F.col("_v"), name).alias(name) for name in fields]
     cols.append(J.epoch_field(F.col("_v"), "ts").alias("ts"))
     return with_time_fields(parsed.select(*cols))

@@ -1,0 +1,49 @@
+"""Per-key running state for record-at-a-time outputs on streams.
+
+Spark's ``applyInPandasWithState`` keeps one small state row per key in the
+checkpointed state store; each micro-batch hands every key its new rows,
+which are sorted by their position and folded into the state. This gives one
+output per input row, in per-key order, that survives restarts.
+
+The functions are shipped with the task by value, so executors need not
+have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def running_count(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per word: number of equal tokens so far, state ``(count)``."""
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["line_id", "pos"])
+    seen = state.get[0] if state.exists else 0
+    counts = seen + pd.RangeIndex(1, len(pdf) + 1)
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(),
+                        "word": pdf["word"].to_numpy(), "count": counts.to_numpy(dtype="int64")})
+
+
+def running_max_last(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per sensor: the reading with the highest level so far, the latest on
+    ties; state ``(best_vc, best_ts)``. Vectorised over the batch's rows."""
+    import numpy as np
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no")
+    vc = pdf["vc"].to_numpy(dtype="int64")
+    ts = pdf["ts"].to_numpy(dtype="int64")
+    init_vc, init_ts = state.get if state.exists else (None, None)
+    floor = np.iinfo("int64").min if init_vc is None else init_vc
+    before = np.maximum.accumulate(np.concatenate([[floor], vc]))[:-1]
+    takes = vc >= before
+    pick = np.maximum.accumulate(np.where(takes, np.arange(len(vc)), -1))
+    best_vc = np.where(pick >= 0, vc[np.maximum(pick, 0)], floor)
+    best_ts = np.where(pick >= 0, ts[np.maximum(pick, 0)], 0 if init_ts is None else init_ts)
+    state.update((int(best_vc[-1]), int(best_ts[-1])))
+    yield pd.DataFrame({"line_no": pdf["line_no"].to_numpy(), "id": pdf["id"].to_numpy(),
+                        "max_ts": best_ts.astype("int64"), "max_vc": best_vc.astype("int32")})
