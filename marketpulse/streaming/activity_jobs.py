@@ -52,7 +52,8 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
                       .groupBy("log_date", F.col("log_hour").alias("hour"))
                       .agg(F.count(F.lit(1)).alias("dau")))
             K.upsert(counts, hourly_path, ["log_date", "hour"], [F.col("dau").desc()],
-                     ["log_date"], batch_id, f"{out_dir}/_staging/dau_hourly", partitions=days)
+                     ["log_date"], batch_id, f"{out_dir}/_staging/dau_hourly", replace=days,
+                     partitions=days)
         batch.unpersist()
 
     return start_foreach_batch(launches, handle, f"{out_dir}/_checkpoint", trigger, "dau_job")

@@ -118,7 +118,7 @@ def gmv_order_job(spark: SparkSession, entries: DataFrame, out_dir: str,
                              F.sum("total_amount").cast("decimal(28,2)").alias("amount")))
             K.upsert(per_hour, f"{out_dir}/gmv_hourly", ["create_date", "hour"],
                      [F.col("orders").desc()], ["create_date"], batch_id,
-                     f"{out_dir}/_staging/gmv_hourly", partitions=days)
+                     f"{out_dir}/_staging/gmv_hourly", replace=days, partitions=days)
         rows.unpersist()
 
     return start_foreach_batch(entries, handle, f"{out_dir}/_checkpoint", trigger, "gmv_order_job")
