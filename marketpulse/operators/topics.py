@@ -21,16 +21,33 @@ ACTION_FIELDS = ("mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "n
 _MAX_EPOCH_MS = 9_000_000_000_000_000
 
 
-def _valid(value: Column) -> Column:
-    parsed = J.parse_message(value)
-    return (J.is_object(value, parsed)
-            & J.nonempty_string_field(parsed, "mid").isNotNull()
-            & J.epoch_field(parsed, "ts").isNotNull())
+def _valid(v: Column) -> Column:
+    return F.coalesce(J.is_object(F.col("value"), v)
+                      & J.nonempty_string_field(v, "mid").isNotNull()
+                      & J.epoch_field(v, "ts").isNotNull(), F.lit(False))
+
+
+def _checked(raw: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, ``valid`` and the decoded ``fields`` and ``ts``, in one
+    projection, so the JSON text is parsed once per row (shared by every
+    check and field).
+
+    ``valid`` also tests the task's partition id (always true), which makes it
+    non-deterministic: a later filter on it then stays above this projection
+    instead of being pushed below it with the parse copied into each check.
+    """
+    v = J.parse_message(F.col("value"))
+    valid = _valid(v) & (F.spark_partition_id() >= 0)
+    cols = [F.col(c) for c in keep] + [valid.alias("valid")]
+    cols += [J.field_text(v, name).alias(name) for name in fields]
+    if fields:
+        cols.append(J.epoch_field(v, "ts").alias("ts"))
+    return raw.select(*cols)
 
 
 def mark_valid(raw: DataFrame) -> DataFrame:
     """Add ``valid`` (never NULL) to topic rows ``(seq, arrival_time, value)``."""
-    return raw.withColumn("valid", F.coalesce(_valid(F.col("value")), F.lit(False)))
+    return _checked(raw, (), ("seq", "arrival_time", "value"))
 
 
 def with_time_fields(df: DataFrame, ts: str = "ts") -> DataFrame:
@@ -46,33 +63,27 @@ def decode_messages(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Valid messages, one row per distinct value, with typed fields and UTC
     day and hour.
 
-    The validity filter runs before the shuffle; only ``value`` and the two
-    envelope columns cross it, and the JSON is parsed again on the far side
-    rather than shipping every decoded field.
+    The validity check runs before the shuffle and only ``value`` and the two
+    envelope columns cross it; the JSON is parsed again on the far side rather
+    than shipping every decoded field.
     """
-    messages = (mark_valid(raw.select("seq", "arrival_time", "value"))
-                .where("valid")
+    messages = (mark_valid(raw).where("valid")
                 .groupBy("value")
                 .agg(F.min("seq").alias("seq"),
                      F.min_by("arrival_time", "seq").alias("arrival_time")))
-    parsed = messages.select("seq", "arrival_time", J.parse_message(F.col("value")).alias("_v"))
-    cols = [F.col("seq"), F.col("arrival_time")]
-    cols += [J.field_text(F.col("_v"), name).alias(name) for name in fields]
-    cols.append(J.epoch_field(F.col("_v"), "ts").alias("ts"))
-    return with_time_fields(parsed.select(*cols))
+    v = J.parse_message(F.col("value"))
+    decoded = messages.select("seq", "arrival_time",
+                              *[J.field_text(v, name).alias(name) for name in fields],
+                              J.epoch_field(v, "ts").alias("ts"))
+    return with_time_fields(decoded)
 
 
 def decode_batch(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """As :func:`decode_messages` for one micro-batch whose value-level
     de-duplication is left to a keyed sink (no shuffle here); ``value`` is kept
     as the message key."""
-    valid = mark_valid(raw.select("seq", "arrival_time", "value")).where("valid")
-    parsed = valid.select("seq", "arrival_time", "value",
-                          J.parse_message(F.col("value")).alias("_v"))
-    cols = [F.col("seq"), F.col("arrival_time"), F.col("value")]
-    cols += [J.field_text(F.col("_v"), name).alias(name) for name in fields]
-    cols.append(J.epoch_field(F.col("_v"), "ts").alias("ts"))
-    return with_time_fields(parsed.select(*cols))
+    decoded = _checked(raw, fields, ("seq", "arrival_time", "value"))
+    return with_time_fields(decoded.where("valid").drop("valid"))
 
 
 def reject_messages(raw: DataFrame) -> DataFrame:
