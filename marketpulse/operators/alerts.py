@@ -38,13 +38,15 @@ def device_panes(actions: DataFrame) -> DataFrame:
                  F.coalesce(F.bool_or(_is("clickItem")), F.lit(False)).alias("clicked")))
 
 
-def device_window_behaviour(actions: DataFrame) -> DataFrame:
-    """One row per (device, window) holding at least one action."""
-    panes = device_panes(actions)
-    fanned = panes.select(
-        "mid", "pane", "uids", "item_ids", "evs", "clicked",
-        F.explode(F.sequence(F.lit(0), F.lit(PANES_PER_WINDOW - 1))).alias("_k"))
-    fanned = fanned.withColumn("start_ms", F.col("pane") - F.col("_k") * F.lit(PANE_MS))
+def _fan_out(panes: DataFrame, cols: list[str]) -> DataFrame:
+    """Each pane once for every window containing it, with ``start_ms``."""
+    k = F.explode(F.sequence(F.lit(0), F.lit(PANES_PER_WINDOW - 1)))
+    return (panes.select(*cols, k.alias("_k"))
+            .withColumn("start_ms", F.col("pane") - F.col("_k") * F.lit(PANE_MS)).drop("_k"))
+
+
+def _merge_windows(fanned: DataFrame) -> DataFrame:
+    """Fold fanned-out panes into one row per (device, window)."""
     merged = fanned.groupBy("mid", "start_ms").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
@@ -58,6 +60,12 @@ def device_window_behaviour(actions: DataFrame) -> DataFrame:
         "uids", "item_ids", events.alias("events"), "clicked")
 
 
+def device_window_behaviour(actions: DataFrame) -> DataFrame:
+    """One row per (device, window) holding at least one action."""
+    panes = device_panes(actions)
+    return _merge_windows(_fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]))
+
+
 def abusive_devices(actions: DataFrame, min_users: int = 3) -> DataFrame:
     """Devices with at least ``min_users`` distinct coupon accounts overall:
     the only ones that can alert in any window."""
@@ -66,10 +74,34 @@ def abusive_devices(actions: DataFrame, min_users: int = 3) -> DataFrame:
             .where(F.col("_n") >= min_users).select("mid"))
 
 
+def crowded_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
+    """``(mid, start_ms)`` of windows with at least ``min_users`` distinct
+    coupon accounts, found from coupon panes alone (a pane's account set is
+    small, and panes without coupons are never fanned out)."""
+    pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(PANE_MS))
+    coupon_panes = (actions.where(_is("coupon") & F.col("uid").isNotNull())
+                    .groupBy("mid", pane.alias("pane"))
+                    .agg(F.collect_set("uid").alias("uids")))
+    return (_fan_out(coupon_panes, ["mid", "pane", "uids"])
+            .groupBy("mid", "start_ms")
+            .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("_u"))
+            .where(F.size("_u") >= min_users).select("mid", "start_ms"))
+
+
 def coupon_alert_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
-    """Windows in which a device shows coupon abuse."""
+    """Windows in which a device shows coupon abuse.
+
+    Three narrowing steps keep the work proportional to suspicious activity:
+    devices with fewer than ``min_users`` coupon accounts overall are dropped;
+    candidate windows are found from coupon panes only; full window details
+    (items, event list, clicks) are merged only for the candidates.
+    """
     narrowed = actions.join(abusive_devices(actions, min_users), "mid", "left_semi")
-    windows = device_window_behaviour(narrowed)
+    candidates = crowded_windows(narrowed, min_users)
+    panes = device_panes(narrowed)
+    keys = _fan_out(panes.select("mid", "pane"), ["mid", "pane"]).join(
+        candidates, ["mid", "start_ms"], "left_semi")
+    windows = _merge_windows(keys.join(panes, ["mid", "pane"]))
     return (windows.where((F.size("uids") >= min_users) & ~F.col("clicked"))
             .select("mid", "window_end",
                     (F.unix_millis("window_end") - 1).alias("ts"),
