@@ -26,15 +26,16 @@ def _is(evid: str):
 
 
 def device_panes(actions: DataFrame) -> DataFrame:
-    """Per device and 5-second pane: coupon users and items, time-ordered
-    events and whether an item was clicked."""
+    """Per device and 5-second pane: coupon users and items, the event ids in
+    (ts, seq) order and whether an item was clicked."""
     pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(PANE_MS))
     return (actions.select("mid", "uid", "evid", "itemid", "ts", "seq", pane.alias("pane"))
             .groupBy("mid", "pane")
             .agg(F.collect_set(F.when(_is("coupon"), F.col("uid"))).alias("uids"),
                  F.collect_set(F.when(_is("coupon"), F.col("itemid"))).alias("item_ids"),
                  F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(),
-                                                    F.struct("ts", "seq", "evid")))).alias("evs"),
+                                                    F.struct("ts", "seq", "evid"))))["evid"]
+                 .alias("evs"),
                  F.coalesce(F.bool_or(_is("clickItem")), F.lit(False)).alias("clicked")))
 
 
@@ -52,7 +53,9 @@ def _merge_windows(fanned: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         F.array_sort(F.collect_list(F.struct("pane", "evs"))).alias("_panes"),
         F.bool_or("clicked").alias("clicked"))
-    events = F.flatten(F.transform("_panes", lambda p: F.transform(p["evs"], lambda e: e["evid"])))
+    # Panes cover disjoint time ranges, so their time-ordered event lists,
+    # concatenated in pane order, are the window's events in (ts, seq) order.
+    events = F.flatten(F.col("_panes")["evs"])
     return merged.select(
         "mid",
         F.timestamp_millis("start_ms").alias("window_start"),
@@ -76,16 +79,16 @@ def abusive_devices(actions: DataFrame, min_users: int = 3) -> DataFrame:
 
 def crowded_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
     """``(mid, start_ms)`` of windows with at least ``min_users`` distinct
-    coupon accounts, found from coupon panes alone (a pane's account set is
-    small, and panes without coupons are never fanned out)."""
+    coupon accounts, found from (device, pane, account) triples alone: panes
+    without coupons are never fanned out, and the distinct count is two plain
+    hash aggregates."""
     pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(PANE_MS))
-    coupon_panes = (actions.where(_is("coupon") & F.col("uid").isNotNull())
-                    .groupBy("mid", pane.alias("pane"))
-                    .agg(F.collect_set("uid").alias("uids")))
-    return (_fan_out(coupon_panes, ["mid", "pane", "uids"])
-            .groupBy("mid", "start_ms")
-            .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("_u"))
-            .where(F.size("_u") >= min_users).select("mid", "start_ms"))
+    accounts = (actions.where(_is("coupon") & F.col("uid").isNotNull())
+                .select("mid", pane.alias("pane"), "uid").distinct())
+    return (_fan_out(accounts, ["mid", "pane", "uid"])
+            .select("mid", "start_ms", "uid").distinct()
+            .groupBy("mid", "start_ms").count()
+            .where(F.col("count") >= min_users).select("mid", "start_ms"))
 
 
 def coupon_alert_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
@@ -93,15 +96,18 @@ def coupon_alert_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
 
     Three narrowing steps keep the work proportional to suspicious activity:
     devices with fewer than ``min_users`` coupon accounts overall are dropped;
-    candidate windows are found from coupon panes only; full window details
-    (items, event list, clicks) are merged only for the candidates.
+    candidate windows are found from coupon accounts only; full window details
+    (items, event list, clicks) are merged only for the candidates. The
+    candidate filter sits before the merge's shuffle, so adaptive execution
+    can broadcast a small candidate set and filter the fanned-out panes in
+    place.
     """
     narrowed = actions.join(abusive_devices(actions, min_users), "mid", "left_semi")
     candidates = crowded_windows(narrowed, min_users)
     panes = device_panes(narrowed)
-    keys = _fan_out(panes.select("mid", "pane"), ["mid", "pane"]).join(
+    fanned = _fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]).join(
         candidates, ["mid", "start_ms"], "left_semi")
-    windows = _merge_windows(keys.join(panes, ["mid", "pane"]))
+    windows = _merge_windows(fanned)
     return (windows.where((F.size("uids") >= min_users) & ~F.col("clicked"))
             .select("mid", "window_end",
                     (F.unix_millis("window_end") - 1).alias("ts"),

@@ -46,10 +46,20 @@ def _checked(raw: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...]) ->
 
 
 def mark_valid(raw: DataFrame) -> DataFrame:
-    """Add ``valid`` (never NULL) to topic rows ``(seq, arrival_time, value)``."""
+    """Add ``valid`` (never NULL) to topic rows ``(seq, arrival_time, value)``,
+    ready to be filtered (used on micro-batches)."""
     return _checked(raw, (), ("seq", "arrival_time", "value"))
 
 
+def _with_valid(raw: DataFrame) -> DataFrame:
+    """Deterministic form of :func:`mark_valid` for batch plans: one
+    projection (the parse shared by all checks), so identical sub-plans, and
+    their shuffles, are reused. Callers filter on ``valid`` only after an
+    aggregate, where the filter cannot be pushed below the parse."""
+    v = J.parse_message(F.col("value"))
+    return raw.select("seq", "arrival_time", "value", _valid(v).alias("valid"))
+
+
 def with_time_fields(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``event_time``, ``log_date`` and two-digit ``log_hour`` (UTC) from epoch ms."""
     ms = F.col(ts)
@@ -63,14 +73,16 @@ def decode_messages(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Valid messages, one row per distinct value, with typed fields and UTC
     day and hour.
 
-    The validity check runs before the shuffle and only ``value`` and the two
-    envelope columns cross it; the JSON is parsed again on the far side rather
-    than shipping every decoded field.
+    The validity check is computed before the shuffle, with the partial
+    aggregate, and only ``value``, the envelope and the flag cross it; the JSON
+    is parsed again on the far side rather than shipping every decoded field.
     """
-    messages = (mark_valid(raw).where("valid")
+    messages = (_with_valid(raw)
                 .groupBy("value")
                 .agg(F.min("seq").alias("seq"),
-                     F.min_by("arrival_time", "seq").alias("arrival_time")))
+                     F.min_by("arrival_time", "seq").alias("arrival_time"),
+                     F.bool_or("valid").alias("valid"))
+                .where("valid"))
     v = J.parse_message(F.col("value"))
     decoded = messages.select("seq", "arrival_time",
                               *[J.field_text(v, name).alias(name) for name in fields],
@@ -88,9 +100,12 @@ def decode_batch(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def reject_messages(raw: DataFrame) -> DataFrame:
     """Undecodable messages, one row per distinct ``seq``, value exactly as landed."""
-    return (mark_valid(raw.select("seq", "arrival_time", "value"))
+    # Rows with one seq are identical copies, so grouping by all three
+    # columns collapses them; validity is a function of the value.
+    return (_with_valid(raw)
+            .groupBy("seq", "arrival_time", "value")
+            .agg(F.bool_or("valid").alias("valid"))
             .where(~F.col("valid"))
-            .dropDuplicates(["seq"])
             .select("seq", "arrival_time", "value"))
 
 

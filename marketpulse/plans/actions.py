@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpulse.operators import alerts, topics
+from marketpulse.session import materialize
 from marketpulse.sources.tables import read_table
 
 
@@ -25,9 +26,15 @@ def device_window_behaviour(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.device_window_behaviour(actions(spark, base_dir))
 
 
+def alert_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decoded actions the alert rules read, materialised once: the rule
+    reads them in several branches (devices, crowded windows, panes)."""
+    return materialize(actions(spark, base_dir).select("mid", "uid", "evid", "itemid", "ts", "seq"))
+
+
 def coupon_alert_windows(spark: SparkSession, base_dir: str, min_users: int = 3) -> DataFrame:
-    return alerts.coupon_alert_windows(actions(spark, base_dir), min_users)
+    return alerts.coupon_alert_windows(alert_inputs(spark, base_dir), min_users)
 
 
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alerts.coupon_alerts(actions(spark, base_dir))
+    return alerts.coupon_alerts(alert_inputs(spark, base_dir))

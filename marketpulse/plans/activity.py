@@ -85,7 +85,9 @@ def late_launches(spark: SparkSession, base_dir: str, delay: str = D.LATE_DELAY)
 
 def activity_tiles(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY,
                    hour: str = D.TILE_HOUR) -> DataFrame:
-    ls = launches(spark, base_dir)
+    from marketpulse.session import materialize
+    ls = materialize(launches(spark, base_dir).where(
+        F.col("log_date").isin(A.as_date(day), F.date_sub(A.as_date(day), 1))))
     return A.activity_tiles(ls, A.first_launch(ls), day, hour)
 
 

@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app: str = "marketpulse",
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -68,3 +69,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For an intermediate result that several branches of a plan use: each
+    branch would otherwise recompute it from the raw input (their differently
+    pruned sub-plans cannot share a shuffle). The checkpoint also cuts the
+    lineage, so a lost executor does not recompute the decoding.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
