@@ -37,12 +37,22 @@ def _in_values(col: str, values: list) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def _partition_filter(partition_by: Sequence[str], rows: list) -> Column:
-    conds = []
-    for row in rows:
-        parts = [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by]
-        conds.append(reduce(lambda a, b: a & b, parts))
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+def _touched_rows(spark: SparkSession, path: str, schema, partition_by: Sequence[str],
+                  parts: list, touched: DataFrame) -> DataFrame:
+    """Existing rows of the touched partitions. Per-column ``isin`` lists
+    (NULL-aware) prune the partition folders; a semi-join with the touched
+    combinations makes the selection exact for several partition columns."""
+    table = spark.read.schema(schema).parquet(path)
+    for c in partition_by:
+        values = sorted({r[c] for r in parts if r[c] is not None})
+        cond = F.col(c).isin(values) if values else F.lit(False)
+        if any(r[c] is None for r in parts):
+            cond = cond | F.col(c).isNull()
+        table = table.where(cond)
+    if len(partition_by) > 1:
+        # One row per touched partition: a small, fixed-size side.
+        table = table.join(F.broadcast(touched), list(partition_by), "left_semi")
+    return table
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -83,8 +93,7 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Col
         parts = touched.collect()
         merged = batch
         if exists and parts:
-            old = (spark.read.schema(batch.schema).parquet(path)
-                   .where(_partition_filter(partition_by, parts)))
+            old = _touched_rows(spark, path, batch.schema, partition_by, parts, touched)
             if replace is not None:
                 old = old.join(replace, list(replace.columns), "left_anti")
             merged = old.unionByName(batch)
@@ -94,7 +103,10 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Col
         filler = placeholders.select(*[
             (F.col(c) if c in partition_by else F.lit(None).cast(t.dataType)).alias(c)
             for c, t in zip(batch.columns, batch.schema.fields)])
-        merged.unionByName(filler).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+        # One task, hence one file, per partition: a micro-batch touches few
+        # partitions, and the staged files are rewritten into the table as is.
+        (merged.unionByName(filler).repartition(*partition_by)
+         .write.mode("overwrite").partitionBy(*partition_by).parquet(stage))
         batch.unpersist()
     staged = spark.read.schema(batch.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
