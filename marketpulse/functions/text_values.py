@@ -39,11 +39,22 @@ def epoch_ms_time(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in the session zone (UTC)."""
-    return F.to_date(ts)
+DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
-def utc_hour(ts: Column) -> Column:
-    """Two-digit hour of a timestamp in the session zone (UTC)."""
-    return F.date_format(ts, "HH")
+def utc_date_of_ms(ms: Column) -> Column:
+    """UTC calendar date of epoch milliseconds, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_hour_of_ms(ms: Column) -> Column:
+    """Two-digit UTC hour of epoch milliseconds, whatever the session zone."""
+    return F.lpad(F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("string"), 2, "0")
+
+
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the
+    session zone."""
+    import datetime as dt
+    return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc))

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpulse.functions.text_values import utc_instant
+
 FIRST_LAUNCH_COLUMNS = ("mid", "log_date", "log_hour", "uid", "appid", "area", "os",
                         "ch", "type", "vs", "ts", "seq")
 
@@ -88,17 +90,26 @@ def dense_hours(compare: DataFrame) -> DataFrame:
                     F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
 
 
+def _instant(value) -> Column:
+    """A UTC ``yyyy-MM-dd HH:mm:ss`` text, a datetime or a Column as an instant."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        return utc_instant(value)
+    return F.lit(value)
+
+
 def launches_between(launches: DataFrame, start, end) -> DataFrame:
     """Launches whose arrival time lies in ``[start, end)`` (``end`` may be None)."""
-    cond = F.col("arrival_time") >= F.lit(start).cast("timestamp") if start is not None else F.lit(True)
+    cond = F.col("arrival_time") >= _instant(start) if start is not None else F.lit(True)
     if end is not None:
-        cond = cond & (F.col("arrival_time") < F.lit(end).cast("timestamp"))
+        cond = cond & (F.col("arrival_time") < _instant(end))
     return launches.where(cond)
 
 
 def seen_devices(launches: DataFrame, until) -> DataFrame:
     """Distinct ``(log_date, mid)`` of launches that arrived before ``until``."""
-    return (launches.where(F.col("arrival_time") < F.lit(until).cast("timestamp"))
+    return (launches.where(F.col("arrival_time") < _instant(until))
             .select("log_date", "mid").distinct())
 
 

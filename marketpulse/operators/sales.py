@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpulse.functions.text_values import utc_instant
 from marketpulse.operators.activity import as_date
 
 SALE_DETAIL_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id",
@@ -53,7 +54,7 @@ def gap_ms(a: Column, b: Column) -> Column:
 
 def late_order_lines(orders: DataFrame, details: DataFrame, within: str = "20 seconds") -> DataFrame:
     """Lines whose order was captured more than ``within`` away from them."""
-    limit_ms = F.unix_millis(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {within}"))
+    limit_ms = F.unix_millis(utc_instant("1970-01-01 00:00:00") + F.expr(f"INTERVAL {within}"))
     pairs = _pairs(orders, details, ["create_date"])
     gap = gap_ms(F.col("order_arrival"), F.col("detail_arrival"))
     return (pairs.withColumn("gap_ms", gap).where(F.abs("gap_ms") > limit_ms)

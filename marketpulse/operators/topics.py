@@ -63,10 +63,10 @@ def _with_valid(raw: DataFrame) -> DataFrame:
 def with_time_fields(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``event_time``, ``log_date`` and two-digit ``log_hour`` (UTC) from epoch ms."""
     ms = F.col(ts)
-    event_time = F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), V.epoch_ms_time(ms))
-    return (df.withColumn("event_time", event_time)
-              .withColumn("log_date", V.utc_date(F.col("event_time")))
-              .withColumn("log_hour", V.utc_hour(F.col("event_time"))))
+    in_range = ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
+    return df.select("*", F.when(in_range, V.epoch_ms_time(ms)).alias("event_time"),
+                     F.when(in_range, V.utc_date_of_ms(ms)).alias("log_date"),
+                     F.when(in_range, V.utc_hour_of_ms(ms)).alias("log_hour"))
 
 
 def decode_messages(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import activity as A
 from marketpulse.operators import topics
+from marketpulse.functions.text_values import utc_instant
 from marketpulse.plans import defaults as D
 from marketpulse.sources.tables import read_table
 
@@ -60,10 +61,9 @@ def unseen_devices(spark: SparkSession, base_dir: str, start: str = D.BATCH_STAR
                    length: str = D.BATCH_LENGTH) -> DataFrame:
     """Launches of one micro-batch from devices not yet seen on their day."""
     ls = launches(spark, base_dir)
-    end = F.lit(start).cast("timestamp") + F.expr(f"INTERVAL {length}")
-    batch = ls.where((F.col("arrival_time") >= F.lit(start).cast("timestamp"))
-                     & (F.col("arrival_time") < end))
-    history = ls.where(F.col("arrival_time") < F.lit(start).cast("timestamp")).select("log_date", "mid")
+    end = utc_instant(start) + F.expr(f"INTERVAL {length}")
+    batch = ls.where((F.col("arrival_time") >= utc_instant(start)) & (F.col("arrival_time") < end))
+    history = ls.where(F.col("arrival_time") < utc_instant(start)).select("log_date", "mid")
     return A.unseen_devices(batch, history)
 
 
@@ -71,7 +71,7 @@ def seen_devices(spark: SparkSession, base_dir: str, start: str = D.BATCH_START,
                  length: str = D.BATCH_LENGTH) -> DataFrame:
     """Per-day set of devices seen up to the end of one micro-batch."""
     ls = launches(spark, base_dir)
-    end = F.lit(start).cast("timestamp") + F.expr(f"INTERVAL {length}")
+    end = utc_instant(start) + F.expr(f"INTERVAL {length}")
     return ls.where(F.col("arrival_time") < end).select("log_date", "mid").distinct()
 
 
