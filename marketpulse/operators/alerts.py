@@ -127,3 +127,11 @@ def alert_throttle(alert_windows: DataFrame) -> DataFrame:
 def coupon_alerts(actions: DataFrame, min_users: int = 3) -> DataFrame:
     """Stored coupon-abuse alerts."""
     return alert_throttle(coupon_alert_windows(actions, min_users))
+
+
+def alert_devices_daily(stored_alerts: DataFrame) -> DataFrame:
+    """Per UTC day of the alert time: devices with at least one stored alert
+    and the number of stored alerts, to follow coupon abuse over time."""
+    from marketpulse.functions.text_values import utc_date_of_ms
+    return (stored_alerts.groupBy(utc_date_of_ms(F.col("ts")).alias("alert_date"))
+            .agg(F.count_distinct("mid").alias("devices"), F.count(F.lit(1)).alias("alerts")))

@@ -208,3 +208,15 @@ def user_sku_daily(orders: DataFrame, details: DataFrame) -> DataFrame:
                  F.count_distinct("order_id").alias("order_count"),
                  F.sum(F.col("order_price") * F.col("sku_num")).cast("decimal(38,2)")
                  .alias("order_amount")))
+
+
+def region_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
+    """Order count and amount per sales region on ``day``: provinces rolled up
+    through the province table; orders of unknown provinces form a NULL region."""
+    from marketpulse.plans.sizing import broadcast_if_small
+    per_province = province_sales(orders, provinces, day)
+    regions = provinces.select("province_id", "region_id", "region_name")
+    return (per_province.join(broadcast_if_small(regions, max_rows=100_000), "province_id", "left")
+            .groupBy("region_id", "region_name")
+            .agg(F.sum("orders").alias("orders"),
+                 F.sum("amount").cast("decimal(28,2)").alias("amount")))

@@ -38,3 +38,7 @@ def coupon_alert_windows(spark: SparkSession, base_dir: str, min_users: int = 3)
 
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.coupon_alerts(alert_inputs(spark, base_dir))
+
+
+def alert_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return alerts.alert_devices_daily(coupon_alerts(spark, base_dir))

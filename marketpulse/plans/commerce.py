@@ -111,6 +111,10 @@ def province_sales(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY)
     return S.province_sales(orders(spark, base_dir), read_table(spark, base_dir, "province_dim"), day)
 
 
+def region_sales(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY) -> DataFrame:
+    return S.region_sales(orders(spark, base_dir), read_table(spark, base_dir, "province_dim"), day)
+
+
 def user_sku_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.user_sku_daily(orders(spark, base_dir), details(spark, base_dir))
 

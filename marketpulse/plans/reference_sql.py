@@ -174,6 +174,16 @@ SELECT mid, minute, ts, uids, item_ids, events FROM (
   FROM alert_windows)
 WHERE rn = 1"""
 
+ALERT_DEVICES_DAILY = WINDOWS_CTE + """,
+stored AS (
+  SELECT mid, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid, CAST(floor(ts / 60000) AS BIGINT)
+                                 ORDER BY window_end DESC) AS rn
+    FROM alert_windows)
+  WHERE rn = 1)
+SELECT CAST(epoch_ms(ts) AS DATE) AS alert_date, count(DISTINCT mid) AS devices, count(*) AS alerts
+FROM stored GROUP BY 1"""
+
 # --- change log -----------------------------------------------------------
 
 CHANGES_CTE = """WITH
@@ -344,6 +354,15 @@ per AS (
 SELECT per.pid AS province_id, p.province_name, per.orders, per.amount
 FROM per LEFT JOIN province_dim p ON p.province_id = per.pid"""
 
+REGION_SALES = ORDERS_CTE + """,
+per AS (
+  SELECT CASE WHEN regexp_full_match(province_id, '[0-9]+') THEN TRY_CAST(province_id AS INTEGER) END AS pid,
+    total_amount
+  FROM orders WHERE create_date = DATE '2024-03-01')
+SELECT p.region_id, p.region_name, count(*) AS orders, CAST(sum(per.total_amount) AS DECIMAL(28,2)) AS amount
+FROM per LEFT JOIN province_dim p ON p.province_id = per.pid
+GROUP BY p.region_id, p.region_name"""
+
 USER_SKU_DAILY = ORDERS_CTE + """
 SELECT user_id, sku_id, create_date AS dt, CAST(sum(sku_num) AS BIGINT) AS sku_num,
   count(DISTINCT order_id) AS order_count,

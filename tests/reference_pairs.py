@@ -44,6 +44,8 @@ BATCH_PAIRS = {
     "gender_shares": (PC.gender_shares, R.GENDER_SHARES),
     "province_sales": (PC.province_sales, R.PROVINCE_SALES),
     "user_sku_daily": (PC.user_sku_daily, R.USER_SKU_DAILY),
+    "region_sales": (PC.region_sales, R.REGION_SALES),
+    "alert_devices_daily": (PX.alert_devices_daily, R.ALERT_DEVICES_DAILY),
     "gmv_total": (PC.gmv_total, R.GMV_TOTAL),
     "gmv_hourly": (PC.gmv_hourly, R.GMV_HOURLY),
     "gmv_hour_map": (PC.gmv_hour_map, R.GMV_HOUR_MAP),
