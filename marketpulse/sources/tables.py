@@ -128,3 +128,22 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
     return (spark.read.text(path)
             .select(F.monotonically_increasing_id().alias("line_id"), "value"))
+
+
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files as a stream of lines ``(value)``; with an ``availableNow``
+    trigger a folder of files is processed as a bounded stream."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
+
+
+def day_scan(spark: SparkSession, path: str, day_column: str, day, schema=None) -> DataFrame:
+    """One day of a day-partitioned result table; the predicate on the
+    partition column prunes the scan to that day's folder."""
+    from pyspark.sql import functions as F
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path).where(F.col(day_column) == F.lit(str(day)).cast("date"))

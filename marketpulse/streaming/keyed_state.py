@@ -47,3 +47,42 @@ def running_max_last(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
     state.update((int(best_vc[-1]), int(best_ts[-1])))
     yield pd.DataFrame({"line_no": pdf["line_no"].to_numpy(), "id": pdf["id"].to_numpy(),
                         "max_ts": best_ts.astype("int64"), "max_vc": best_vc.astype("int32")})
+
+
+def running_fold(kind: str):
+    """A state function for ``applyInPandasWithState`` computing, per key and
+    in ``line_no`` order, one of: ``sum`` (running total of ``vc``), ``max``
+    (running maximum, ``ts`` of the key's first row), ``max_by_first`` and
+    ``max_by_last`` (the row with the largest ``vc`` so far, earliest or latest
+    on ties). Output columns: ``line_no, id, ts, value``; state ``(a, b)``."""
+    import numpy as np
+
+    def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no")
+        vc = pdf["vc"].to_numpy(dtype="int64")
+        ts = pdf["ts"].to_numpy(dtype="int64")
+        a, b = state.get if state.exists else (None, None)
+        if kind == "sum":
+            value = (0 if a is None else a) + np.cumsum(vc)
+            out_ts = ts
+            new_state = (int(value[-1]), 0)
+        elif kind == "max":
+            first_ts = ts[0] if b is None else b
+            floor = np.iinfo("int64").min if a is None else a
+            value = np.maximum.accumulate(np.concatenate([[floor], vc]))[1:]
+            out_ts = np.full(len(vc), first_ts)
+            new_state = (int(value[-1]), int(first_ts))
+        else:
+            floor = np.iinfo("int64").min if a is None else a
+            before = np.maximum.accumulate(np.concatenate([[floor], vc]))[:-1]
+            takes = vc >= before if kind == "max_by_last" else vc > before
+            pick = np.maximum.accumulate(np.where(takes, np.arange(len(vc)), -1))
+            value = np.where(pick >= 0, vc[np.maximum(pick, 0)], floor)
+            out_ts = np.where(pick >= 0, ts[np.maximum(pick, 0)], 0 if b is None else b)
+            new_state = (int(value[-1]), int(out_ts[-1]))
+        state.update(new_state)
+        yield pd.DataFrame({"line_no": pdf["line_no"].to_numpy(), "id": pdf["id"].to_numpy(),
+                            "ts": np.asarray(out_ts, dtype="int64"),
+                            "value": np.asarray(value, dtype="int64")})
+
+    return fold

@@ -86,3 +86,16 @@ def sensor_max_job(spark: SparkSession, lines: DataFrame, out_dir: str,
 def sensor_max_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema("line_no long, id string, max_ts long, max_vc int").parquet(
         f"{out_dir}/max")
+
+
+def stream_rolling(readings: DataFrame, kind: str) -> DataFrame:
+    """A running aggregate per sensor on a stream of readings
+    ``(line_no, id, ts, vc)``, one output per reading (see
+    :func:`keyed_state.running_fold` for the kinds); the per-sensor state
+    lives in the checkpoint."""
+    return readings.groupBy("id").applyInPandasWithState(
+        keyed_state.running_fold(kind),
+        outputStructType="line_no long, id string, ts long, value long",
+        stateStructType="a long, b long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout)
