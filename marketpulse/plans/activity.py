@@ -16,8 +16,19 @@ def launches(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.decode_launches(read_table(spark, base_dir, "launch_log"))
 
 
+def launch_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid launch message, redelivered copies included (no shuffle).
+
+    For results that copies cannot change: a copy has the same device, time
+    and day as its original, and the original's smaller ``seq`` still wins.
+    """
+    return topics.decode_batch(read_table(spark, base_dir, "launch_log"), topics.LAUNCH_FIELDS)
+
+
 def first_launches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.first_launch(launches(spark, base_dir))
+    """First launches in one shuffle: the per-(device, day) top-1 absorbs
+    redelivered copies, so the value de-duplication is not needed."""
+    return A.first_launch(launch_messages(spark, base_dir))
 
 
 def launch_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +87,7 @@ def seen_devices(spark: SparkSession, base_dir: str, start: str = D.BATCH_START,
 
 
 def new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.new_devices(launches(spark, base_dir))
+    return A.new_devices(launch_messages(spark, base_dir))
 
 
 def late_launches(spark: SparkSession, base_dir: str, delay: str = D.LATE_DELAY) -> DataFrame:
@@ -92,16 +103,16 @@ def activity_tiles(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY,
 
 
 def approx_dau_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_dau_by_day(launches(spark, base_dir))
+    return A.approx_dau_by_day(launch_messages(spark, base_dir))
 
 
 def approx_hourly_actives(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_hourly_actives(launches(spark, base_dir))
+    return A.approx_hourly_actives(launch_messages(spark, base_dir))
 
 
 def dau_backfill(spark: SparkSession, base_dir: str, first_day: str = "2024-02-28",
                  last_day: str = D.REPORT_DAY) -> DataFrame:
     """First launches of the days in ``[first_day, last_day]`` from the raw log."""
-    ls = launches(spark, base_dir).where(
+    ls = launch_messages(spark, base_dir).where(
         F.col("log_date").between(A.as_date(first_day), A.as_date(last_day)))
     return A.first_launch(ls)

@@ -144,7 +144,7 @@ def realtime_total(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY)
     """Three headline rows for ``day``: daily actives, new devices, order amount."""
     from marketpulse.plans import activity as PA
     from marketpulse.session import materialize
-    launches = materialize(PA.launches(spark, base_dir))
+    launches = materialize(PA.launch_messages(spark, base_dir).select(*A.FIRST_LAUNCH_COLUMNS))
     dau = A.dau_total(A.first_launch(launches), day).select(F.col("dau").cast("double").alias("value"))
     new = (A.new_devices(launches).where(F.col("log_date") == A.as_date(day))
            .agg(F.coalesce(F.sum("new_mid"), F.lit(0)).cast("double").alias("value")))
