@@ -63,8 +63,21 @@ def _merge_windows(fanned: DataFrame) -> DataFrame:
         "uids", "item_ids", events.alias("events"), "clicked")
 
 
+def by_device(panes: DataFrame) -> DataFrame:
+    """Panes hash-partitioned by device. The window merge groups by (device,
+    window start), which this partitioning already satisfies, so the 60-fold
+    fan-out is merged where it is made instead of being shuffled. A device has
+    at most one pane per 5 seconds of its time span, so a busy device's
+    partition is bounded by time, not by how many events it sends. Used where
+    a filter removes most fanned-out rows before the merge."""
+    return panes.repartition("mid")
+
+
 def device_window_behaviour(actions: DataFrame) -> DataFrame:
-    """One row per (device, window) holding at least one action."""
+    """One row per (device, window) holding at least one action.
+
+    Every fanned-out pane survives here, so the merge shuffles them by
+    (device, window start), which spreads a busy device over all tasks."""
     panes = device_panes(actions)
     return _merge_windows(_fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]))
 
@@ -104,7 +117,7 @@ def coupon_alert_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
     """
     narrowed = actions.join(abusive_devices(actions, min_users), "mid", "left_semi")
     candidates = crowded_windows(narrowed, min_users)
-    panes = device_panes(narrowed)
+    panes = by_device(device_panes(narrowed))
     fanned = _fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]).join(
         candidates, ["mid", "start_ms"], "left_semi")
     windows = _merge_windows(fanned)
