@@ -16,20 +16,32 @@ from marketpulse.sources.tables import read_table
 HEADLINE_NAMES = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "新增交易额"}
 
 
-def changes(spark: SparkSession, base_dir: str, tables=None, events=C.ROW_EVENTS) -> DataFrame:
-    return C.row_changes(read_table(spark, base_dir, "binlog_entries"), tables=tables, events=events)
+def changes(spark: SparkSession, base_dir: str, tables=None, events=C.ROW_EVENTS,
+            dedupe: bool = True) -> DataFrame:
+    return C.row_changes(read_table(spark, base_dir, "binlog_entries"), tables=tables, events=events,
+                         dedupe=dedupe)
 
 
+# Orders, lines and users are reduced to one row per id (or per log
+# position), ranked by log position: a redelivered entry is an identical
+# copy at the same position and cannot change the result, so these skip the
+# entry-level de-duplication shuffle.
+
 def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.decode_orders(changes(spark, base_dir, tables=("order_info",), events=("INSERT",)))
+    return C.decode_orders(changes(spark, base_dir, tables=("order_info",), events=("INSERT",),
+                                   dedupe=False))
 
 
 def details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.decode_details(changes(spark, base_dir, tables=("order_detail",), events=("INSERT",)))
+    return C.decode_details(changes(spark, base_dir, tables=("order_detail",), events=("INSERT",),
+                                    dedupe=False))
 
 
 def versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.user_versions(changes(spark, base_dir, tables=("user_info",), events=("INSERT", "UPDATE")))
+    """Every captured user version; a redelivered copy gets an empty validity
+    interval (its twin at the same position follows it), so it never wins."""
+    return C.user_versions(changes(spark, base_dir, tables=("user_info",),
+                                   events=("INSERT", "UPDATE"), dedupe=False))
 
 
 def cdc_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +67,8 @@ def detail_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def users(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current user dimension."""
-    return C.current_users(changes(spark, base_dir, tables=("user_info",), events=("INSERT", "UPDATE")))
+    return C.current_users(changes(spark, base_dir, tables=("user_info",), events=("INSERT", "UPDATE"),
+                                   dedupe=False))
 
 
 def user_age(spark: SparkSession, base_dir: str, as_of: str = D.AS_OF) -> DataFrame:
