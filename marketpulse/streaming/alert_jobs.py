@@ -56,14 +56,17 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
         reach = decoded.select("mid", F.explode(F.array_distinct(F.array(
             F.col("slot"), _slot(F.col("ts") + F.lit(alerts.WINDOW_MS))))).alias("slot"))
         alert_slots = reach.select("slot").distinct()
-        read_slots = alert_slots.union(alert_slots.select((F.col("slot") - 1).alias("slot"))).distinct()
+        # Hours touched by one batch: a short list, used to prune the store's
+        # hour folders in the scan itself.
+        hours = sorted({r.slot for r in alert_slots.collect()})
+        read_hours = sorted(set(hours) | {h - 1 for h in hours})
         devices = decoded.select("mid").distinct()
         stored = (K.read_keyed(spark, actions_path, decoded.schema, ["value"])
-                  .join(read_slots, "slot", "left_semi")
+                  .where(F.col("slot").isin(read_hours))
                   .join(devices, "mid", "left_semi"))
         fresh = (alerts.coupon_alerts(stored, min_users)
                  .withColumn("slot", _slot(F.col("ts")))
-                 .join(alert_slots, "slot", "left_semi"))
+                 .where(F.col("slot").isin(hours)))
         K.upsert(fresh, alerts_path, ["mid", "minute"], [F.col("ts").desc()], ["slot"], batch_id,
                  f"{out_dir}/_staging/alerts", replace=devices, partitions=alert_slots)
         decoded.unpersist()
