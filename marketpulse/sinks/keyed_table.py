@@ -12,7 +12,6 @@ sink is for plain Parquet folders.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 from typing import Sequence
 
@@ -31,12 +30,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def _in_values(col: str, values: list) -> Column:
-    """``col`` equals one of ``values`` (NULL-safe)."""
-    conds = [F.col(col).eqNullSafe(F.lit(v)) for v in values]
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def _touched_rows(spark: SparkSession, path: str, schema, partition_by: Sequence[str],
                   parts: list, touched: DataFrame) -> DataFrame:
     """Existing rows of the touched partitions. Per-column ``isin`` lists
@@ -120,25 +113,3 @@ def _keys_present(keys: Sequence[str]) -> Column:
 def read_keyed(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
     """Rows of a keyed table (placeholders of emptied partitions left out)."""
     return spark.read.schema(schema).parquet(path).where(_keys_present(keys))
-
-
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def local_dir(path: str) -> str | None:
-    """Local file-system path of ``path`` or None for remote storage."""
-    if path.startswith("file:"):
-        return path[5:]
-    if path.startswith("/"):
-        return path
-    return None
-
-
-def ensure_dir(path: str) -> None:
-    local = local_dir(path)
-    if local:
-        os.makedirs(local, exist_ok=True)
