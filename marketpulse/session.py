@@ -58,8 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="marketpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:  # some sessions refuse runtime changes to core settings
+            pass
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
