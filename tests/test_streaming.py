@@ -17,6 +17,10 @@ PIECES = 4
 
 def _cut(spark, df, order_col, folder, pieces=PIECES):
     """Write ``df`` as ``pieces`` files in ``order_col`` order."""
+    if dict(df.dtypes)[order_col] == "timestamp":
+        df = df.withColumn("_cut", F.unix_micros(order_col))
+        paths = _cut(spark, df, "_cut", folder, pieces)
+        return paths
     bounds = df.select(F.percentile_approx(order_col, [i / pieces for i in range(1, pieces)])).first()[0]
     edges = [None] + list(bounds) + [None]
     paths = []
@@ -27,7 +31,7 @@ def _cut(spark, df, order_col, folder, pieces=PIECES):
         if edges[i + 1] is not None:
             part = part.where(F.col(order_col) <= edges[i + 1])
         path = f"{folder}/part-{i:03d}"
-        part.coalesce(1).write.mode("overwrite").parquet(path)
+        part.drop("_cut").coalesce(1).write.mode("overwrite").parquet(path)
         paths.append(path)
     return paths
 
@@ -155,3 +159,21 @@ def test_replayed_batch_leaves_table_unchanged(spark, scratch):
     K.upsert(later, path, ["day", "k"], [F.col("ts")], ["day"], 2, staging)
     got = {r.k: r.ts for r in spark.read.parquet(path).collect()}
     assert got == {"a": 3, "b": 7}
+
+
+def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd, scratch):
+    raw = read_table(spark, odd, "binlog_entries")
+    pieces = _cut(spark, raw, "execute_time", f"{scratch}/pieces")
+    users_out, out = f"{scratch}/users", f"{scratch}/sales"
+    # The user dimension is built first, as the sale job looks buyers up in it.
+    users_stream = read_stream(spark, f"{odd}/binlog_entries.parquet", "binlog_entries")
+    run_to_end(changelog_jobs.user_dimension_job(spark, users_stream, users_out))
+    _drive(spark, lambda s: changelog_jobs.sale_detail_job(spark, s, s, users_out, out, "2024-03-10"),
+           "binlog_entries", "x", pieces, f"{scratch}/inbox")
+    from marketpulse.operators import sales as S
+    changes = C.row_changes(raw)
+    want = S.sale_details(C.decode_orders(changes), C.decode_details(changes), C.user_versions(changes),
+                          "2024-03-10", within="20 seconds")
+    got = changelog_jobs.sale_table(spark, out)
+    assert normalise(got.collect()) == normalise(want.collect()), diff(
+        normalise(got.collect()), normalise(want.collect()))
