@@ -178,3 +178,15 @@ def approx_hourly_actives(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct devices launching per day and hour."""
     return launches.groupBy("log_date", "log_hour").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("approx_active"))
+
+
+def day_device_counts(launches: DataFrame, day) -> DataFrame:
+    """``dau`` (devices active on ``day``) and ``new_mid`` (devices whose first
+    day ever is ``day``) from one per-device aggregate: a single shuffle,
+    combined partially before it, and insensitive to redelivered copies."""
+    d = as_date(day)
+    per_device = launches.groupBy("mid").agg(
+        F.min("log_date").alias("first_day"),
+        F.coalesce(F.bool_or(F.col("log_date") == d), F.lit(False)).alias("active"))
+    return per_device.agg(F.count_if(F.col("active")).alias("dau"),
+                          F.count_if(F.col("first_day") == d).alias("new_mid"))

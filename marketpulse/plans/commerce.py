@@ -156,15 +156,13 @@ def gmv_hours_dense(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY)
 def realtime_total(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY) -> DataFrame:
     """Three headline rows for ``day``: daily actives, new devices, order amount."""
     from marketpulse.plans import activity as PA
-    from marketpulse.session import materialize
-    launches = materialize(PA.launch_messages(spark, base_dir).select(*A.FIRST_LAUNCH_COLUMNS))
-    dau = A.dau_total(A.first_launch(launches), day).select(F.col("dau").cast("double").alias("value"))
-    new = (A.new_devices(launches).where(F.col("log_date") == A.as_date(day))
-           .agg(F.coalesce(F.sum("new_mid"), F.lit(0)).cast("double").alias("value")))
+    devices = A.day_device_counts(PA.launch_messages(spark, base_dir), day)
+    device_rows = devices.select(F.inline(F.array(
+        F.struct(F.lit("dau").alias("id"), F.lit(HEADLINE_NAMES["dau"]).alias("name"),
+                 F.col("dau").cast("double").alias("value")),
+        F.struct(F.lit("new_mid").alias("id"), F.lit(HEADLINE_NAMES["new_mid"]).alias("name"),
+                 F.col("new_mid").cast("double").alias("value")))))
     amount = S.gmv_total(orders(spark, base_dir), day).select(
+        F.lit("order_amount").alias("id"), F.lit(HEADLINE_NAMES["order_amount"]).alias("name"),
         F.col("amount").cast("double").alias("value"))
-
-    def tag(df, key):
-        return df.select(F.lit(key).alias("id"), F.lit(HEADLINE_NAMES[key]).alias("name"), "value")
-
-    return tag(dau, "dau").unionByName(tag(new, "new_mid")).unionByName(tag(amount, "order_amount"))
+    return device_rows.unionByName(amount)
