@@ -177,3 +177,18 @@ def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd,
     got = changelog_jobs.sale_table(spark, out)
     assert normalise(got.collect()) == normalise(want.collect()), diff(
         normalise(got.collect()), normalise(want.collect()))
+
+
+def test_backfill_overwrites_only_its_days(spark, odd, scratch):
+    import os
+    raw = read_table(spark, odd, "launch_log")
+    out = f"{scratch}/out"
+    run_to_end(activity_jobs.dau_job(spark, read_stream(spark, f"{odd}/launch_log.parquet", "launch_log"), out))
+    table = f"{out}/dau"
+    outside = f"{table}/log_date=2024-02-21"
+    before = {f: os.path.getmtime(os.path.join(outside, f)) for f in os.listdir(outside)}
+    activity_jobs.dau_backfill(raw, "2024-02-28", "2024-03-01", table)
+    assert {f: os.path.getmtime(os.path.join(outside, f)) for f in os.listdir(outside)} == before
+    got = normalise(activity_jobs.dau_table(spark, out).collect())
+    want = normalise(A.first_launch(topics.decode_launches(raw)).collect())
+    assert got == want, diff(got, want)
