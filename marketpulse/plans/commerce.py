@@ -107,7 +107,11 @@ def sale_search(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY,
 def sale_page(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY,
               keyword: str = D.SEARCH_KEYWORD, as_of: str = D.AS_OF,
               page: int = D.PAGE, size: int = D.PAGE_SIZE) -> DataFrame:
-    return S.sale_page(sale_search(spark, base_dir, day, keyword, as_of), page, size)
+    """One page of hits plus the hit count. The hits (one day's matches) are
+    materialised once, as both the count and the page read them."""
+    from marketpulse.session import materialize
+    hits = materialize(sale_search(spark, base_dir, day, keyword, as_of))
+    return S.sale_page(hits, page, size)
 
 
 def age_shares(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY,
