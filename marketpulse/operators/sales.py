@@ -124,7 +124,8 @@ def search_sales(sales: DataFrame, day, keyword: str) -> DataFrame:
     term of ``keyword``, ignoring case; an empty keyword matches all."""
     rows = sales.where(F.col("dt") == as_date(day))
     for term in [t for t in (keyword or "").split(" ") if t]:
-        rows = rows.where(F.lower(F.col("sku_name")).contains(term.lower()))
+        # Both sides lower-cased by the same (Spark) rule.
+        rows = rows.where(F.lower(F.col("sku_name")).contains(F.lower(F.lit(term))))
     return rows.select(*SALE_DETAIL_COLUMNS)
 
 
