@@ -242,3 +242,22 @@ def test_running_word_count_across_chunks(spark):
     out = text.running_word_count(text.tokens(lines), lines_per_chunk=2).where("word = 'a'")
     counts = [r["count"] for r in out.orderBy("line_id", "pos").collect()]
     assert counts == list(range(1, 15))
+
+
+def test_gender_shares_count_other_text_as_unknown(spark):
+    df = spark.createDataFrame([("M",), ("F",), ("m",), (None,), ("F",)], "user_gender string")
+    got = {r.gender: (r.n, round(r.pct, 6)) for r in S.gender_shares(df).collect()}
+    assert got == {"M": (1, 20.0), "F": (2, 40.0), "unknown": (2, 40.0)}
+
+
+def test_province_sales_groups_bad_ids_and_unknown_provinces(spark):
+    orders = spark.createDataFrame(
+        [("1", "10.00"), ("1", None), ("x", "5.50"), ("99", "1.00"), ("2", "3.00")],
+        "province_id string, total_amount string").select(
+        "province_id", F.col("total_amount").cast("decimal(18,2)").alias("total_amount"),
+        F.lit("2024-01-15").cast("date").alias("create_date"))
+    provinces = spark.createDataFrame([(1, "One"), (2, "Two")], "province_id int, province_name string")
+    got = {r.province_id: (r.province_name, r.orders, None if r.amount is None else str(r.amount))
+           for r in S.province_sales(orders, provinces, "2024-01-15").collect()}
+    assert got == {1: ("One", 2, "10.00"), 2: ("Two", 1, "3.00"), 99: (None, 1, "1.00"),
+                   None: (None, 1, "5.50")}
