@@ -40,8 +40,8 @@ _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts in order of row, and the bounds of
     each row's. A text of fewer words has its whole sequence as one shingle."""
-    words = split_words(texts, lower=True)
-    codes, lengths = words.hashes(), np.diff(words.bounds)
+    words = split_words(texts)
+    codes, lengths = words.hashes(lower=True), np.diff(words.bounds)
     starts = window_starts(words.bounds, SHINGLE)
     hashes, rows = [rolling_hash(codes, SHINGLE)[starts]], [words.rows()[starts]]
     for n in range(1, SHINGLE):

@@ -22,10 +22,12 @@ class Words(NamedTuple):
     strings: pa.Array
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word; each distinct word is hashed once."""
+    def hashes(self, lower: bool = False) -> np.ndarray:
+        """A 64-bit hash for each word; each distinct word is hashed once.
+        ``lower`` takes A-Z for a-z."""
         coded = self.strings.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).astype(object)
+        distinct = pc.ascii_lower(coded.dictionary) if lower else coded.dictionary
+        distinct = distinct.to_numpy(zero_copy_only=False).astype(object)
         if not len(distinct):
             return np.zeros(0, np.uint64)
         return pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy()]
@@ -35,12 +37,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; ``lower`` turns A-Z into a-z first."""
+def split_words(texts: pa.Array) -> Words:
+    """Words of each text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(texts)
     strings = lists.flatten()
     full = pc.greater(pc.binary_length(strings), 0).to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(full)])
