@@ -18,6 +18,11 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15  # odd base of the rolling hashes, modulo 2**64
 
 
+def hash_words(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each string, the same in every process."""
+    return pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
+
+
 class Words(NamedTuple):
     strings: pa.Array
     bounds: np.ndarray
@@ -28,9 +33,7 @@ class Words(NamedTuple):
         coded = self.strings.dictionary_encode()
         distinct = pc.ascii_lower(coded.dictionary) if lower else coded.dictionary
         distinct = distinct.to_numpy(zero_copy_only=False).astype(object)
-        if not len(distinct):
-            return np.zeros(0, np.uint64)
-        return pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy()]
+        return hash_words(distinct)[coded.indices.to_numpy()]
 
     def rows(self) -> np.ndarray:
         """The row number of each word."""
