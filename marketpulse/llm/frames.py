@@ -20,6 +20,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def part_count(spark: SparkSession) -> int:
+    """Parts into which work is dealt by a hash: two for each shuffle partition,
+    which evens them out. Packed messages between all parts stay few."""
+    return 2 * shuffle_width(spark)
+
+
 def share_of(n: int, *columns: str | Column) -> Column:
     """A number from 0 to n - 1 that depends on the row's values alone, so that
     a recomputed task deals its rows out as before."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.frames import documents, shuffle_width, stored, table
+from marketpulse.llm.frames import documents, part_count, stored, table
 from marketpulse.llm.recurrence import is_in
 from marketpulse.llm.words import Words, mix, pieces, split_words
 
@@ -70,7 +70,7 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
     texts together; rows without an id aren't part of the target.
     """
     spark = docs.sparkSession
-    buckets = 2 * shuffle_width(spark)
+    buckets = part_count(spark)
     wanted = targets.select(F.col(id).alias("_id")).distinct().withColumn("_target", F.lit(1))
     rows = (docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).join(wanted, F.col("doc_id") == F.col("_id"), "left")
             .select("text", F.xxhash64("doc_id").alias("doc"), F.coalesce("_target", F.lit(0)).alias("target"),
@@ -81,7 +81,7 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
     def ask(batches):
         """Losses of words after an unknown word or the start of a text are
         final here; all other words go to the bucket of their pair."""
-        for piece in pieces(batches, "text", 16 << 20):
+        for piece in pieces(batches, "text"):
             words = split_words(piece["text"])
             number, row = vocabulary.number(words), words.rows()
             doc, half = piece["doc"].to_numpy(), piece["half"].to_numpy()
@@ -121,13 +121,24 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
             gain = np.log(chance[..., 1]) - np.log(chance[..., 0])
             sums = np.add.reduceat(gain[at, np.repeat(1 - (group >> 1), size)], np.cumsum(size) - size)
             n = np.zeros(len(doc), np.int32)
-        order = np.argsort(doc, kind="stable")
-        return pa.table({"doc": pa.array(doc[order]), "n": pa.array(n[order].astype(np.int64)), "gain": pa.array(sums[order])})
+        part = doc % buckets
+        order = np.argsort(part, kind="stable")
+        cut = np.flatnonzero(np.diff(part[order])) + 1
+        own = [np.split(x[order], cut) for x in (part, doc, n.astype(np.int64), sums)]
+        return pa.table({"part": pa.array([int(p[0]) for p in own[0]], pa.int32()),
+                         **{name: pa.array([x.tobytes() for x in values], pa.binary()) for name, values in zip(("docs", "n", "gain"), own[1:])}})
+
+    def total(answers: pa.Table) -> pa.Table:
+        doc, n, gain = (np.frombuffer(b"".join(answers[name].to_pylist()), kind)
+                        for name, kind in (("docs", np.int64), ("n", np.int64), ("gain", np.float64)))
+        distinct, at = np.unique(doc, return_inverse=True)
+        return pa.table({"doc": pa.array(distinct), "n_words": pa.array(np.bincount(at, n).astype(np.int64)), "gain": pa.array(np.bincount(at, gain))})
 
     asked = rows.mapInArrow(ask, "bucket int, docs binary, groups binary, sizes binary, pairs binary")
     # Sums that are final are spread over as many tasks as there are buckets.
     sums = (asked.groupBy("bucket", F.when(F.col("bucket") < 0, F.pmod(F.xxhash64("docs"), F.lit(buckets))).alias("share"))
-            .applyInArrow(answer, "doc long, n long, gain double").groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum("gain").alias("gain")))
+            .applyInArrow(answer, "part int, docs binary, n binary, gain binary")
+            .groupBy("part").applyInArrow(total, "doc long, n_words long, gain double"))
     ids = docs.select(F.col(id).alias("doc_id"))
     return ids.join(sums, F.xxhash64("doc_id") == sums.doc).select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).otherwise(0.0).alias("score"))

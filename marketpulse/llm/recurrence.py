@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketpulse.llm.frames import shuffle_width
+from marketpulse.llm.frames import part_count
 from marketpulse.llm.words import pieces
 
 ONCE, KNOWN, ANSWER = 0, 1, 2
@@ -53,10 +53,10 @@ def repeated_hashes(docs: DataFrame, text: str, part: str, parts: int,
 
     ``hashes_of`` gets texts and returns hashes with the row number of each.
     """
-    buckets = 4 * shuffle_width(docs.sparkSession)
+    buckets = part_count(docs.sparkSession)
 
     def ask(batches):
-        for piece in pieces(batches, text, 16 << 20):
+        for piece in pieces(batches, text):
             hashes, rows = hashes_of(piece[text])
             own = piece[part].to_numpy()[rows]
             order = np.argsort(hashes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketpulse.llm.frames import documents, free_name, share_of, shuffle_width, without
+from marketpulse.llm.frames import documents, free_name, part_count, share_of, without
 from marketpulse.llm.recurrence import is_in, repeated_hashes, unpacked
 from marketpulse.llm.words import covered, pieces, rolling_hash, split_words, window_starts
 
@@ -34,7 +34,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, text: str = "text") -> Data
     """
     docs = without(docs, *({"kept_text", "n_words", "n_removed"} - {text}))
     part = free_name(docs, "part")
-    parts = 4 * shuffle_width(docs.sparkSession)
+    parts = part_count(docs.sparkSession)
     dealt = docs.withColumn(part, share_of(parts, *[c for c, t in docs.dtypes if t in ("bigint", "int", "string")]))
 
     def hashes_of(texts):
