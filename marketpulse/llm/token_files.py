@@ -15,6 +15,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -91,17 +92,18 @@ class DirectCodes:
 
 class WordIds(dict):
     """Packed ids of words with the blanks before them. The tokenizer never
-    joins characters across the start of such a run of blanks, so texts are
-    encoded word by word and each task keeps the words it has met."""
+    joins characters across the start of such a run of blanks, nor a letter or
+    digit with the point or comma after it, so texts are encoded word by word
+    and each task keeps the words it has met."""
 
-    WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+    WORD = re.compile(r"[ \n]*+[^\W_]++(?=[.,])|[ \n]*+[^ \n]++|[ \n]++")
     OTHER_BLANKS = re.compile(r"[^\S \n]")
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = self.whole(word)
