@@ -1 +1 @@
-"""Sinks: keyed tables maintained by upsert, and topic publishing."""
+"""Sinks: keyed tables fed by micro-batches, and topic publishing."""

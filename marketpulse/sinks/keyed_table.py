@@ -1,115 +1,87 @@
-"""A Parquet table kept at one row per key by upserting micro-batches.
+"""A Parquet table with one row per key, fed by micro-batches.
 
-Each batch is merged only with the partitions it touches: the merged
-partitions are staged under the batch id, then swapped in with a dynamic
-partition overwrite. Keeping the best row per key (by an ordering) makes the
-merge idempotent, so a replayed batch leaves the table unchanged, and a retry
-after a failure between staging and swapping reuses the staged result.
+Each batch only adds files, in a folder of its own that is named by the query
+and the batch. A replayed batch overwrites that folder and nothing else, so a
+stop at any moment loses no stored row, and neither does a new checkpoint on an
+old table. Which row of a key counts is decided when the table is read.
 
-On a catalog with a table format, ``MERGE INTO`` does the same job; this
-sink is for plain Parquet folders.
+On a catalog with a table format, ``MERGE INTO`` does the same job; this sink is
+for plain Parquet folders.
 """
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+WRITTEN, MARK = "_written", "_mark"
+STAMPS = [T.StructField(MARK, T.BooleanType()), T.StructField(WRITTEN, T.LongType())]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
-
-def _touched_rows(spark: SparkSession, path: str, schema, partition_by: Sequence[str],
-                  parts: list, touched: DataFrame) -> DataFrame:
-    """Existing rows of the touched partitions. Per-column ``isin`` lists
-    (NULL-aware) prune the partition folders; a semi-join with the touched
-    combinations makes the selection exact for several partition columns."""
-    table = spark.read.schema(schema).parquet(path)
-    for c in partition_by:
-        values = sorted({r[c] for r in parts if r[c] is not None})
-        cond = F.col(c).isin(values) if values else F.lit(False)
-        if any(r[c] is None for r in parts):
-            cond = cond | F.col(c).isNull()
-        table = table.where(cond)
-    if len(partition_by) > 1:
-        # One row per touched partition: a small, fixed-size side.
-        table = table.join(F.broadcast(touched), list(partition_by), "left_semi")
-    return table
+    """Whether a batch has written to the table yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order``."""
+    """One row per key: the first in ``order``. Rows without any key all stay."""
+    keyed = reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys])
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
-           partition_by: Sequence[str], batch_id: int, staging: str,
-           keys_may_move: bool = False, replace: DataFrame | None = None,
-           partitions: DataFrame | None = None) -> None:
-    """Merge ``batch`` into the table at ``path``.
-
-    ``order`` ranks rows of one key; the first wins. ``partition_by`` columns
-    must be in ``batch``. With ``keys_may_move`` a key's partition may change
-    between versions, so partitions currently holding the batch's keys are
-    rewritten too (found with a scan of the key and partition columns).
-    ``replace`` (optional) lists keys whose existing rows are dropped before
-    merging, so a recomputed result can also remove rows; ``partitions``
-    names further partitions to rewrite even when the batch has no row there.
-    A rewritten partition left without rows keeps one placeholder row whose
-    keys are NULL; :func:`read_keyed` leaves placeholders out.
-    """
-    spark = batch.sparkSession
-    stage = f"{staging.rstrip('/')}/batch={batch_id}"
-    if not _exists(spark, f"{stage}/_SUCCESS"):
-        batch = batch.persist()
-        touched = batch.select(*partition_by).distinct()
-        if partitions is not None:
-            touched = touched.unionByName(partitions.select(*partition_by)).distinct()
-        exists = _exists(spark, path)
-        if exists and keys_may_move:
-            current = spark.read.schema(batch.schema).parquet(path).select(*keys, *partition_by)
-            moved = current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-            touched = touched.unionByName(moved.select(*partition_by)).distinct()
-        # One row per touched partition (days, hours or buckets), never data rows.
-        parts = touched.collect()
-        merged = batch
-        if exists and parts:
-            old = _touched_rows(spark, path, batch.schema, partition_by, parts, touched)
-            if replace is not None:
-                old = old.join(replace, list(replace.columns), "left_anti")
-            merged = old.unionByName(batch)
-        merged = best_per_key(merged.where(_keys_present(keys)), keys, order)
-        placeholders = spark.createDataFrame(parts, touched.schema).join(
-            merged.select(*partition_by).distinct(), list(partition_by), "left_anti")
-        filler = placeholders.select(*[
-            (F.col(c) if c in partition_by else F.lit(None).cast(t.dataType)).alias(c)
-            for c, t in zip(batch.columns, batch.schema.fields)])
-        # One task, hence one file, per partition: a micro-batch touches few
-        # partitions, and the staged files are rewritten into the table as is.
-        (merged.unionByName(filler).repartition(*partition_by)
-         .write.mode("overwrite").partitionBy(*partition_by).parquet(stage))
-        batch.unpersist()
-    staged = spark.read.schema(batch.schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def _keys_present(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-
-
-def read_keyed(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
-    """Rows of a keyed table (placeholders of emptied partitions left out)."""
-    return spark.read.schema(schema).parquet(path).where(_keys_present(keys))
+    ranked = df.where(keyed).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return ranked.unionByName(df.where(~keyed))
+
+
+def append(batch: DataFrame, path: str, partition_by: Sequence[str], batch_name: str) -> None:
+    """Add a batch to the table at ``path``. ``batch_name``, as given to the
+    batch's handler, is the same when the batch is replayed. Partitions are cut
+    to an even size, so a busy day is written by several tasks."""
+    stamped = batch if WRITTEN in batch.columns else batch.withColumn(WRITTEN, F.lit(time.time_ns()))
+    (stamped.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(f"{path}/{batch_name}"))
+
+
+def append_groups(rows: DataFrame, groups: DataFrame, path: str, partition_by: Sequence[str], batch_name: str) -> None:
+    """Add recomputed ``rows`` of whole ``groups``; they replace all that earlier
+    batches wrote for these groups, also where a group has no row any more."""
+    marks = groups.distinct().select("*", F.lit(True).alias(MARK))
+    both = rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    append(both.withColumn(WRITTEN, F.lit(time.time_ns())), path, partition_by, batch_name)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def read_keyed(spark: SparkSession, path: str, schema: str | T.StructType, keys: Sequence[str],
+               order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
+    """The table's rows: of each key the first in ``order``. With ``groups``,
+    what was written before a group was last restated doesn't count."""
+    if not groups:
+        return best_per_key(read_all(spark, path, schema), keys, order)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = _stored(spark, path, T.StructType([*schema, *STAMPS]))
+    restated = F.max(F.when(F.col(MARK), F.col(WRITTEN))).over(Window.partitionBy(*groups))
+    rows = rows.withColumn("_since", F.coalesce(restated, F.lit(0))).where(
+        (F.col(WRITTEN) >= F.col("_since")) & ~F.coalesce(MARK, F.lit(False)))
+    return best_per_key(rows.select(schema.fieldNames()), keys, order)
+
+
+def read_all(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Every row ever written, earlier versions included."""
+    return _stored(spark, path, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def read_groups(spark: SparkSession, path: str, schema: str, groups: Sequence[str]) -> DataFrame:
+    """The rows of each group that the last batch with that group wrote."""
+    schema = T.StructType.fromDDL(schema)
+    rows = _stored(spark, path, T.StructType([*schema, *STAMPS]))
+    last = F.max(WRITTEN).over(Window.partitionBy(*groups))
+    return rows.withColumn("_last", last).where(~F.col(MARK) & (F.col(WRITTEN) == F.col("_last"))).select(schema.fieldNames())

@@ -2,8 +2,8 @@
 
 Every micro-batch: undecodable messages go to a quarantine table; decoded
 launches are reduced to the batch's earliest launch per (day, device) and
-upserted into the DAU table, partitioned by day and keyed by (log_date, mid),
-keeping the earliest (ts, seq). The table itself is the state, so a launch
+added to the DAU table, partitioned by day and keyed by (log_date, mid), of
+which the earliest (ts, seq) counts. The table itself is the state, so a launch
 that arrives days late still replaces a later launch of its device and day,
 and no state store grows with the number of devices. Optionally the hourly
 counts of the days a batch touched are recomputed from the table.
@@ -11,6 +11,8 @@ counts of the days a batch touched are recomputed from the table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,15 @@ from marketpulse.sinks import keyed_table as K
 from marketpulse.streaming.runner import Trigger, start_foreach_batch
 
 
-def quarantine(batch: DataFrame, path: str, batch_id: int, staging: str) -> None:
-    """Upsert the batch's undecodable messages, keyed by seq, by landing day."""
+DAU_KEY, EARLIEST = ("log_date", "mid"), ("ts", "seq")
+
+
+def quarantine(batch: DataFrame, path: str, batch_name: str) -> None:
+    """Store the batch's undecodable messages, keyed by seq, by landing day."""
     rejects = (topics.mark_valid(batch).where(~F.col("valid"))
                .select("seq", "arrival_time", "value",
                        F.to_date("arrival_time").alias("arrival_date")))
-    K.upsert(rejects, path, ["seq"], [F.col("seq")], ["arrival_date"], batch_id, staging)
+    K.append(rejects, path, ["arrival_date"], batch_name)
 
 
 def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
@@ -33,27 +38,24 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
     """Start the DAU job on a launch stream ``(seq, arrival_time, value)``.
 
     Tables under ``out_dir``: ``dau`` (and ``dau_hourly`` with ``hourly``),
-    ``rejects``; ``_checkpoint`` and ``_staging`` hold progress.
+    ``rejects``; ``_checkpoint`` holds progress.
     """
     dau_path, hourly_path = f"{out_dir}/dau", f"{out_dir}/dau_hourly"
     rejects_path = f"{out_dir}/rejects"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         batch = batch.persist()
-        quarantine(batch, rejects_path, batch_id, f"{out_dir}/_staging/rejects")
+        quarantine(batch, rejects_path, batch_name)
         decoded = topics.decode_batch(batch, topics.LAUNCH_FIELDS)
         firsts = A.first_launch(decoded)
-        K.upsert(firsts, dau_path, ["log_date", "mid"], [F.col("ts"), F.col("seq")],
-                 ["log_date"], batch_id, f"{out_dir}/_staging/dau")
-        if hourly and K.table_exists(spark, dau_path):
+        K.append(firsts, dau_path, ["log_date"], batch_name)
+        if hourly:
             days = firsts.select("log_date").distinct()
-            table = K.read_keyed(spark, dau_path, firsts.schema, ["log_date", "mid"])
+            table = K.read_keyed(spark, dau_path, firsts.schema, DAU_KEY, EARLIEST, ["log_date"])
             counts = (table.join(days, "log_date", "left_semi")
                       .groupBy("log_date", F.col("log_hour").alias("hour"))
                       .agg(F.count(F.lit(1)).alias("dau")))
-            K.upsert(counts, hourly_path, ["log_date", "hour"], [F.col("dau").desc()],
-                     ["log_date"], batch_id, f"{out_dir}/_staging/dau_hourly", replace=days,
-                     partitions=days)
+            K.append_groups(counts, days, hourly_path, ["log_date"], batch_name)
         batch.unpersist()
 
     return start_foreach_batch(launches, handle, f"{out_dir}/_checkpoint", trigger, "dau_job")
@@ -63,22 +65,22 @@ def dau_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The DAU table written by :func:`dau_job`, in first-launch columns."""
     schema = ("mid string, log_date date, log_hour string, uid string, appid string, area string, "
               "os string, ch string, type string, vs string, ts bigint, seq bigint")
-    return K.read_keyed(spark, f"{out_dir}/dau", schema, ["log_date", "mid"]).select(
+    return K.read_keyed(spark, f"{out_dir}/dau", schema, DAU_KEY, EARLIEST, ["log_date"]).select(
         *A.FIRST_LAUNCH_COLUMNS)
 
 
 def dau_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/dau_hourly", "log_date date, hour string, dau bigint",
-                        ["log_date", "hour"]).select("log_date", "hour", "dau")
+    return K.read_groups(spark, f"{out_dir}/dau_hourly", "log_date date, hour string, dau bigint", ["log_date"])
 
 
 def dau_backfill(launches: DataFrame, first_day, last_day, table_path: str) -> DataFrame:
     """Restate the DAU table for the days ``[first_day, last_day]`` from the raw
-    log: only those day partitions are overwritten; others stay untouched.
+    log: what was stored for them no longer counts; other days stay untouched.
     Returns the restated rows."""
     decoded = topics.decode_launches(launches).where(
         F.col("log_date").between(A.as_date(first_day), A.as_date(last_day)))
     firsts = A.first_launch(decoded)
-    (firsts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_date").parquet(table_path))
+    days = launches.sparkSession.range(1).select(
+        F.explode(F.sequence(A.as_date(first_day), A.as_date(last_day))).alias("log_date"))
+    K.append_groups(firsts, days, table_path, ["log_date"], f"query=restated-{uuid.uuid4().hex}/batch=0")
     return firsts

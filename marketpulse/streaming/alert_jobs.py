@@ -4,7 +4,7 @@ Windows use event time and no action is dropped for lateness, so the job keeps
 the decoded actions in a table partitioned by event hour (keyed by message
 value, so a redelivered message counts once). Each micro-batch then:
 
-1. upserts its actions into that table;
+1. adds its actions to that table;
 2. finds the devices it touched and the alert hours their windows can reach
    (the action's hour and, for windows crossing the hour, the next one);
 3. recomputes those devices' alerts for those hours from the stored actions
@@ -44,14 +44,13 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
     """
     actions_path, alerts_path = f"{out_dir}/actions", f"{out_dir}/alerts"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         batch = batch.persist()
-        quarantine(batch, f"{out_dir}/rejects", batch_id, f"{out_dir}/_staging/rejects")
+        quarantine(batch, f"{out_dir}/rejects", batch_name)
         decoded = (topics.decode_batch(batch, topics.ACTION_FIELDS)
                    .withColumn("slot", _slot(F.col("ts"))))
         decoded = decoded.persist()
-        K.upsert(decoded, actions_path, ["value"], [F.col("seq")], ["slot"], batch_id,
-                 f"{out_dir}/_staging/actions")
+        K.append(decoded, actions_path, ["slot"], batch_name)
         # Alert hours a batch action can reach, and the action hours they read.
         reach = decoded.select("mid", F.explode(F.array_distinct(F.array(
             F.col("slot"), _slot(F.col("ts") + F.lit(alerts.WINDOW_MS))))).alias("slot"))
@@ -61,14 +60,13 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
         hours = sorted({r.slot for r in alert_slots.collect()})
         read_hours = sorted(set(hours) | {h - 1 for h in hours})
         devices = decoded.select("mid").distinct()
-        stored = (K.read_keyed(spark, actions_path, decoded.schema, ["value"])
-                  .where(F.col("slot").isin(read_hours))
-                  .join(devices, "mid", "left_semi"))
+        stored = K.best_per_key(K.read_all(spark, actions_path, decoded.schema)
+                                .where(F.col("slot").isin(read_hours))
+                                .join(devices, "mid", "left_semi"), ["value"], ["seq"])
         fresh = (alerts.coupon_alerts(stored, min_users)
                  .withColumn("slot", _slot(F.col("ts")))
-                 .where(F.col("slot").isin(hours)))
-        K.upsert(fresh, alerts_path, ["mid", "minute"], [F.col("ts").desc()], ["slot"], batch_id,
-                 f"{out_dir}/_staging/alerts", replace=devices, partitions=alert_slots)
+                 .join(reach, ["mid", "slot"], "left_semi"))
+        K.append_groups(fresh, reach, alerts_path, ["slot"], batch_name)
         decoded.unpersist()
         batch.unpersist()
 
@@ -77,5 +75,5 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
 
 def alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored alerts: ``(mid, minute, ts, uids, item_ids, events)``."""
-    return K.read_keyed(spark, f"{out_dir}/alerts", ALERT_SCHEMA, ["mid", "minute"]).select(
+    return K.read_groups(spark, f"{out_dir}/alerts", ALERT_SCHEMA, ["mid", "slot"]).select(
         "mid", "minute", "ts", "uids", "item_ids", "events")

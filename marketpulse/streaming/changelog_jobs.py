@@ -14,31 +14,36 @@ from marketpulse.operators import sales as S
 from marketpulse.sinks import keyed_table as K
 from marketpulse.streaming.runner import Trigger, start_foreach_batch
 
+
 def _latest_first():
     """Ranking of change rows: latest position in the log first."""
     return [F.col("log_file").desc(), F.col("log_pos").desc(), F.col("row_index").desc()]
-USER_BUCKETS = 64
+
+
+POSITION = ("log_file", "log_pos", "row_index")
 
 
 def cdc_fanout_job(spark: SparkSession, entries: DataFrame, out_dir: str,
                    trigger: Trigger = Trigger(), brokers: str | None = None):
     """Fan change-log rows out to topics.
 
-    Routed rows are upserted into ``out_dir/topics`` keyed by
+    Routed rows go to ``out_dir/topics``, keyed by
     (log_file, log_pos, row_index), partitioned by topic and capture day; with
     ``brokers`` each batch is also published to Kafka, keyed by the row id so
     one id's changes stay in one partition, in order.
     """
     path = f"{out_dir}/topics"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         changes = C.row_changes(batch, dedupe=False)
         routed = C.fan_out(changes, extra=(F.to_date("execute_time").alias("day"),))
         routed = routed.persist()
-        K.upsert(routed, path, ["log_file", "log_pos", "row_index"], [F.col("key")],
-                 ["topic", "day"], batch_id, f"{out_dir}/_staging/topics")
+        K.append(routed, path, ["topic", "day"], batch_name)
         if brokers:
-            (routed.select("topic", "key", "value").write.format("kafka")
+            # Entries once, and each id's changes in one task, in order.
+            ordered = (routed.dropDuplicates(POSITION).repartition("topic", "key")
+                       .sortWithinPartitions("topic", "key", *POSITION))
+            (ordered.select("topic", "key", "value").write.format("kafka")
              .option("kafka.bootstrap.servers", brokers).save())
         routed.unpersist()
 
@@ -48,47 +53,34 @@ def cdc_fanout_job(spark: SparkSession, entries: DataFrame, out_dir: str,
 def topic_table(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("log_file string, log_pos bigint, row_index int, topic string, key string, "
               "value string, day date")
-    return K.read_keyed(spark, f"{out_dir}/topics", schema, ["log_file", "log_pos", "row_index"])
+    return K.read_keyed(spark, f"{out_dir}/topics", schema, POSITION, ["key"])
 
 
 def user_dimension_job(spark: SparkSession, entries: DataFrame, out_dir: str,
-                       trigger: Trigger = Trigger(), buckets: int = USER_BUCKETS):
+                       trigger: Trigger = Trigger()):
     """Maintain ``users`` (latest record per id) and ``user_versions`` (every
-    captured version, for as-of lookups), both bucketed by a hash of the id.
+    captured version, for as-of lookups).
     An older change arriving later never overwrites a newer one: rows are
     ranked by their position in the log, not by arrival."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         changes = C.row_changes(batch, tables=("user_info",), events=("INSERT", "UPDATE"),
                                 dedupe=False)
-        versions = (C.user_versions(changes)
-                    .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-                    .persist())
-        K.upsert(versions, f"{out_dir}/user_versions", ["log_file", "log_pos", "row_index"],
-                 [F.col("id")], ["bucket"], batch_id, f"{out_dir}/_staging/user_versions")
-        latest = versions.select("id", "login_name", "user_level", "birthday", "gender",
-                                 "log_file", "log_pos", "row_index", "bucket")
-        K.upsert(latest, f"{out_dir}/users", ["id"], _latest_first(), ["bucket"], batch_id,
-                 f"{out_dir}/_staging/users")
-        versions.unpersist()
+        K.append(C.user_versions(changes), f"{out_dir}/user_versions", [], batch_name)
 
     return start_foreach_batch(entries, handle, f"{out_dir}/_checkpoint", trigger, "user_dimension_job")
 
 
-USER_TABLE_SCHEMA = ("id string, login_name string, user_level string, birthday date, gender string, "
-                     "log_file string, log_pos bigint, row_index int, bucket int")
 VERSION_SCHEMA = ("log_file string, log_pos bigint, row_index int, execute_time timestamp, "
-                  "id string, login_name string, user_level string, birthday date, gender string, "
-                  "bucket int")
+                  "id string, login_name string, user_level string, birthday date, gender string")
 
 
 def user_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/users", USER_TABLE_SCHEMA, ["id"]).select(*C.USER_FIELDS)
+    return K.read_keyed(spark, f"{out_dir}/user_versions", VERSION_SCHEMA, ["id"], _latest_first()).select(*C.USER_FIELDS)
 
 
 def user_version_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/user_versions", VERSION_SCHEMA,
-                        ["log_file", "log_pos", "row_index"])
+    return K.read_keyed(spark, f"{out_dir}/user_versions", VERSION_SCHEMA, POSITION, ["id"])
 
 
 ORDER_TABLE_COLUMNS = ("id", "province_id", "order_status", "user_id", "total_amount", "create_time",
@@ -103,22 +95,21 @@ def gmv_order_job(spark: SparkSession, entries: DataFrame, out_dir: str,
     counts and amounts, recomputed for the days each batch touched."""
     orders_path = f"{out_dir}/orders"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         changes = C.row_changes(batch, tables=("order_info",), events=("INSERT",), dedupe=False)
         rows = C.order_rows(changes).select(*ORDER_TABLE_COLUMNS, "log_file", "log_pos", "row_index")
         rows = rows.where(F.col("id").isNotNull()).persist()
-        K.upsert(rows, orders_path, ["id"], _latest_first(), ["create_date"], batch_id,
-                 f"{out_dir}/_staging/orders", keys_may_move=True)
-        if hourly and K.table_exists(spark, orders_path):
-            days = rows.select("create_date").where(F.col("create_date").isNotNull()).distinct()
-            table = K.read_keyed(spark, orders_path, rows.schema, ["id"])
+        K.append(rows, orders_path, ["create_date"], batch_name)
+        if hourly:
+            # An order captured again may have left another day, which then has less.
+            days = (K.read_all(spark, orders_path, rows.schema).join(rows.select("id").distinct(), "id", "left_semi")
+                    .select("create_date").where(F.col("create_date").isNotNull()).distinct())
+            table = K.read_keyed(spark, orders_path, rows.schema, ["id"], _latest_first())
             per_hour = (table.join(days, "create_date", "left_semi")
                         .groupBy("create_date", F.col("create_hour").alias("hour"))
                         .agg(F.count(F.lit(1)).alias("orders"),
                              F.sum("total_amount").cast("decimal(28,2)").alias("amount")))
-            K.upsert(per_hour, f"{out_dir}/gmv_hourly", ["create_date", "hour"],
-                     [F.col("orders").desc()], ["create_date"], batch_id,
-                     f"{out_dir}/_staging/gmv_hourly", replace=days, partitions=days)
+            K.append_groups(per_hour, days, f"{out_dir}/gmv_hourly", ["create_date"], batch_name)
         rows.unpersist()
 
     return start_foreach_batch(entries, handle, f"{out_dir}/_checkpoint", trigger, "gmv_order_job")
@@ -131,14 +122,13 @@ ORDER_TABLE_SCHEMA = ("id string, province_id string, order_status string, user_
 
 
 def order_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/orders", ORDER_TABLE_SCHEMA, ["id"]).select(
+    return K.read_keyed(spark, f"{out_dir}/orders", ORDER_TABLE_SCHEMA, ["id"], _latest_first()).select(
         *ORDER_TABLE_COLUMNS)
 
 
 def gmv_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/gmv_hourly",
-                        "create_date date, hour string, orders bigint, amount decimal(28,2)",
-                        ["create_date", "hour"]).select("create_date", "hour", "orders", "amount")
+    return K.read_groups(spark, f"{out_dir}/gmv_hourly",
+                         "create_date date, hour string, orders bigint, amount decimal(28,2)", ["create_date"])
 
 
 def sale_detail_job(spark: SparkSession, order_entries: DataFrame, detail_entries: DataFrame,
@@ -150,8 +140,8 @@ def sale_detail_job(spark: SparkSession, order_entries: DataFrame, detail_entrie
     within ``within`` of each other's capture time; watermarks (``delay``
     behind the capture time) bound the join state. Each batch of pairs looks
     up the buyer in the user versions kept by :func:`user_dimension_job`
-    under ``users_dir`` (as of the pair's capture time) and is upserted by
-    ``order_detail_id`` into ``out_dir/sale_detail``, partitioned by ``dt``.
+    under ``users_dir`` (as of the pair's capture time) and goes, keyed by
+    ``order_detail_id``, to ``out_dir/sale_detail``, partitioned by ``dt``.
     """
     span = F.expr(f"INTERVAL {within}")
     o_changes = C.row_changes(order_entries, tables=("order_info",), events=("INSERT",), dedupe=False)
@@ -171,15 +161,14 @@ def sale_detail_job(spark: SparkSession, order_entries: DataFrame, detail_entrie
                          & (F.col("detail_arrival") <= F.col("order_arrival") + span)).drop("o_id")
     path = f"{out_dir}/sale_detail"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         if K.table_exists(spark, f"{users_dir}/user_versions"):
             versions = user_version_table(spark, users_dir)
         else:
             versions = spark.createDataFrame([], VERSION_SCHEMA)
         rows = S.enrich_pairs(batch, versions, as_of, keep=("o_pos", "d_pos")).withColumn(
             "_rank", F.struct(F.col("o_pos"), F.col("d_pos")))
-        K.upsert(rows.drop("o_pos", "d_pos"), path, ["order_detail_id"], [F.col("_rank").desc()],
-                 ["dt"], batch_id, f"{out_dir}/_staging/sale_detail", keys_may_move=True)
+        K.append(rows.drop("o_pos", "d_pos"), path, ["dt"], batch_name)
 
     return start_foreach_batch(pairs, handle, f"{out_dir}/_checkpoint", trigger, "sale_detail_job")
 
@@ -192,5 +181,6 @@ SALE_TABLE_SCHEMA = ("order_detail_id string, order_id string, order_status stri
 
 
 def sale_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/sale_detail", SALE_TABLE_SCHEMA, ["order_detail_id"]).select(
+    return K.read_keyed(spark, f"{out_dir}/sale_detail", SALE_TABLE_SCHEMA, ["order_detail_id"],
+                        [F.col("_rank").desc()]).select(
         *S.SALE_DETAIL_COLUMNS)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,15 +24,28 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
-def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query when it made the checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, str], None],
                         checkpoint: str, trigger: Trigger, name: str | None = None,
                         output_mode: str = "append") -> StreamingQuery:
-    """Run ``handler(batch_df, batch_id)`` per micro-batch. Offsets are
+    """Run ``handler(batch_df, batch_name)`` per micro-batch. Offsets are
     committed to ``checkpoint`` only after the handler returns, so a failed
-    write fails the batch and a restart replays it."""
+    write fails the batch and a restart replays it, under the same name. A new
+    checkpoint gives new names."""
+    names = []
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not names:
+            names.append(query_id(stream.sparkSession, checkpoint))
+        handler(batch, f"query={names[0]}/batch={number}")
+
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+              .foreachBatch(handle))
     if name:
         writer = writer.queryName(name)
     return trigger.apply(writer).start()

@@ -11,9 +11,6 @@ from marketpulse.sinks import keyed_table as K
 from marketpulse.streaming import keyed_state
 from marketpulse.streaming.runner import Trigger, start_files, start_foreach_batch
 
-WORD_BUCKETS = 32
-
-
 def batch_word_count_job(lines: DataFrame, out_path: str) -> DataFrame:
     """Count every word of the lines and write the counts as a Parquet table."""
     counts = text.word_count(text.tokens(lines))
@@ -22,24 +19,21 @@ def batch_word_count_job(lines: DataFrame, out_path: str) -> DataFrame:
 
 
 def stream_word_count_job(spark: SparkSession, lines: DataFrame, out_dir: str,
-                          trigger: Trigger = Trigger(), buckets: int = WORD_BUCKETS):
+                          trigger: Trigger = Trigger()):
     """Keep word counts current: a streaming aggregate (state in the
-    checkpoint) emits the changed words each batch, upserted into
-    ``out_dir/counts`` by word (bucketed by a hash of the word)."""
+    checkpoint) emits the changed words each batch, which go to
+    ``out_dir/counts``; a word's last count is the one that counts."""
     counts = text.word_count(text.tokens(lines))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
-        K.upsert(rows, f"{out_dir}/counts", ["word"], [F.col("count").desc()], ["bucket"],
-                 batch_id, f"{out_dir}/_staging/counts")
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        K.append_groups(batch, batch.select("word"), f"{out_dir}/counts", [], batch_name)
 
     return start_foreach_batch(counts, handle, f"{out_dir}/_checkpoint", trigger,
                                "stream_word_count_job", output_mode="update")
 
 
 def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/counts", "word string, count bigint, bucket int",
-                        ["word"]).select("word", "count")
+    return K.read_groups(spark, f"{out_dir}/counts", "word string, count bigint", ["word"])
 
 
 def running_word_count_job(spark: SparkSession, lines: DataFrame, out_dir: str,

@@ -1,6 +1,9 @@
 """Streaming jobs equal their batch queries however the input is cut, across
 restarts from the checkpoint, and replays of a batch change nothing."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,7 +43,6 @@ def _drive(spark, make_query, table, name, pieces_paths, inbox):
     """Feed the pieces one by one into ``inbox``; stop and restart the job
     after the first half."""
     import shutil
-    import os
     os.makedirs(inbox, exist_ok=True)
     import time
     half = len(pieces_paths) // 2
@@ -79,7 +81,7 @@ def test_dau_job_equals_batch_across_cuts_and_restart(spark, odd, scratch):
     assert hourly == {(r.log_date, r.log_hour): r["count"] for r in batch_hourly}
     rejects = sorted(r.seq for r in K.read_keyed(spark, f"{out}/rejects",
                                                   "seq bigint, arrival_time timestamp, value string, "
-                                                  "arrival_date date", ["seq"]).collect())
+                                                  "arrival_date date", ["seq"], ["arrival_time"]).collect())
     assert rejects == sorted(r.seq for r in topics.reject_messages(raw).collect())
 
 
@@ -104,7 +106,6 @@ def test_change_log_jobs_equal_batch_across_cuts_and_restart(spark, odd, scratch
                 changelog_jobs.gmv_order_job(spark, stream.drop("_o"), out_orders, hourly=True),
                 changelog_jobs.cdc_fanout_job(spark, stream.drop("_o"), out_fan))
 
-    import os
     for p in pieces:  # the stream reads the declared schema; drop the cut column
         df = spark.read.parquet(p).drop("_o")
         df.coalesce(1).write.mode("overwrite").parquet(p + "-clean")
@@ -120,7 +121,9 @@ def test_change_log_jobs_equal_batch_across_cuts_and_restart(spark, odd, scratch
     fan = changelog_jobs.topic_table(spark, out_fan).select("log_file", "log_pos", "row_index", "topic", "value")
     assert normalise(fan.collect()) == normalise(
         C.fan_out(changes).select("log_file", "log_pos", "row_index", "topic", "value").collect())
-    assert os.path.isdir(f"{out_orders}/gmv_hourly")
+    per_hour = (C.decode_orders(changes).where("create_date is not null").groupBy("create_date", "create_hour")
+                .agg(F.count("*"), F.sum("total_amount").cast("decimal(28,2)")))
+    assert normalise(changelog_jobs.gmv_hourly_table(spark, out_orders).collect()) == normalise(per_hour.collect())
 
 
 def test_sensor_and_word_jobs_equal_batch_across_cuts(spark, odd, scratch):
@@ -146,21 +149,6 @@ def test_sensor_and_word_jobs_equal_batch_across_cuts(spark, odd, scratch):
         normalise(text.word_count(toks).collect())
 
 
-def test_replayed_batch_leaves_table_unchanged(spark, scratch):
-    rows = spark.createDataFrame([("2024-01-01", "a", 5, 1), ("2024-01-01", "b", 7, 2)],
-                                 "day string, k string, ts bigint, seq bigint")
-    path, staging = f"{scratch}/t", f"{scratch}/staging"
-    K.upsert(rows, path, ["day", "k"], [F.col("ts")], ["day"], 0, staging)
-    first = normalise(spark.read.parquet(path).collect())
-    K.upsert(rows, path, ["day", "k"], [F.col("ts")], ["day"], 0, staging)
-    K.upsert(rows, path, ["day", "k"], [F.col("ts")], ["day"], 1, staging)
-    assert normalise(spark.read.parquet(path).collect()) == first
-    later = spark.createDataFrame([("2024-01-01", "a", 3, 9)], rows.schema)
-    K.upsert(later, path, ["day", "k"], [F.col("ts")], ["day"], 2, staging)
-    got = {r.k: r.ts for r in spark.read.parquet(path).collect()}
-    assert got == {"a": 3, "b": 7}
-
-
 def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd, scratch):
     raw = read_table(spark, odd, "binlog_entries")
     pieces = _cut(spark, raw, "execute_time", f"{scratch}/pieces")
@@ -180,15 +168,16 @@ def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd,
 
 
 def test_backfill_overwrites_only_its_days(spark, odd, scratch):
-    import os
     raw = read_table(spark, odd, "launch_log")
     out = f"{scratch}/out"
     run_to_end(activity_jobs.dau_job(spark, read_stream(spark, f"{odd}/launch_log.parquet", "launch_log"), out))
     table = f"{out}/dau"
-    outside = f"{table}/log_date=2024-02-21"
-    before = {f: os.path.getmtime(os.path.join(outside, f)) for f in os.listdir(outside)}
+    outside = sorted(glob.glob(f"{table}/*/*/log_date=2024-02-21/*"))
+    before = [os.path.getmtime(f) for f in outside]
+    stale = spark.createDataFrame([("gone", "2024-02-29", 1, 1)], "mid string, log_date string, ts bigint, seq bigint")
+    K.append(stale.withColumn("log_date", F.to_date("log_date")), table, ["log_date"], "query=old/batch=0")
     activity_jobs.dau_backfill(raw, "2024-02-28", "2024-03-01", table)
-    assert {f: os.path.getmtime(os.path.join(outside, f)) for f in os.listdir(outside)} == before
+    assert outside and [os.path.getmtime(f) for f in outside] == before
     got = normalise(activity_jobs.dau_table(spark, out).collect())
     want = normalise(A.first_launch(topics.decode_launches(raw)).collect())
     assert got == want, diff(got, want)
