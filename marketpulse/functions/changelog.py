@@ -15,7 +15,8 @@ def after_field(after: Column, name: str) -> Column:
 
 def _json_scalar(text: Column) -> Column:
     """JSON literal of a string (escaped and quoted), or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    in_brackets = F.to_json(F.array(text))
+    return F.substring(in_brackets, F.lit(2), F.length(in_brackets) - 2)
 
 
 def after_json(after: Column) -> Column:

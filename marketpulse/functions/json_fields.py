@@ -12,35 +12,39 @@ from pyspark.sql import functions as F
 
 # A JSON object starts with ``{`` after optional JSON whitespace.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end of message"
 
 
 def parse_message(value: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it does not parse."""
-    return F.try_parse_json(value)
+    """VARIANT of an array with the message and an end mark, NULL when it does
+    not parse. The parser ignores what follows a complete value, so a mark that
+    is missing shows text after the message."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is a well-formed JSON object."""
-    return parsed.isNotNull() & value.rlike(_OBJECT_START)
+    return (parsed.isNotNull() & value.rlike(_OBJECT_START)
+            & F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(F.lit(_END)))
 
 
 def field_type(parsed: Column, name: str) -> Column:
     """JSON type of a top-level field (``STRING``, ``BIGINT``, ...); NULL if absent."""
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$['{name}']", "variant"))
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$[0]['{name}']", "variant"))
 
 
 def field_text(parsed: Column, name: str) -> Column:
     """A top-level field as text: strings as given, other scalars as JSON text,
     JSON null or a missing field as NULL."""
-    return F.try_variant_get(parsed, f"$['{name}']", "string")
+    return F.try_variant_get(parsed, f"$[0]['{name}']", "string")
 
 
 def epoch_field(parsed: Column, name: str) -> Column:
     """A JSON integer, or a string of ASCII digits, as BIGINT; otherwise NULL."""
     kind = field_type(parsed, name)
     text = field_text(parsed, name)
-    return (F.when(kind == F.lit("BIGINT"), F.try_variant_get(parsed, f"$['{name}']", "bigint"))
-            .when((kind == F.lit("STRING")) & text.rlike("^[0-9]+$"), text.try_cast("bigint")))
+    return (F.when(kind == F.lit("BIGINT"), F.try_variant_get(parsed, f"$[0]['{name}']", "bigint"))
+            .when((kind == F.lit("STRING")) & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
 
 
 def nonempty_string_field(parsed: Column, name: str) -> Column:

@@ -168,16 +168,24 @@ def activity_tiles(launches: DataFrame, first: DataFrame, day, hour: str) -> Dat
         .alias("change_pct"))
 
 
-def approx_dau_by_day(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per day (HyperLogLog++, relative error ``rsd``)."""
+SKETCH_BITS = 14
+
+
+def _estimate(column: str) -> Column:
+    """Distinct values from a sketch; exact while they are few."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
+def approx_dau_by_day(launches: DataFrame) -> DataFrame:
+    """Estimated distinct devices per day."""
     return launches.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("approx_dau"))
+        _estimate("mid").alias("approx_dau"))
 
 
-def approx_hourly_actives(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_hourly_actives(launches: DataFrame) -> DataFrame:
     """Estimated distinct devices launching per day and hour."""
     return launches.groupBy("log_date", "log_hour").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("approx_active"))
+        _estimate("mid").alias("approx_active"))
 
 
 def day_device_counts(launches: DataFrame, day) -> DataFrame:

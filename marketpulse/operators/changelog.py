@@ -30,6 +30,12 @@ USER_FIELDS = ("id", "login_name", "user_level", "birthday", "gender")
 ENTRY_ORDER = ("log_file", "log_pos", "row_index")
 
 
+def row_entries(database: str = SUBSCRIBED_DATABASE, events: tuple[str, ...] = ROW_EVENTS) -> Column:
+    """Whether an entry holds changed rows of ``database``."""
+    return ((F.col("entry_type") == "ROWDATA") & (F.col("database") == database)
+            & F.col("event_type").isin(*events) & F.col("rows").isNotNull())
+
+
 def row_changes(entries: DataFrame, database: str = SUBSCRIBED_DATABASE,
                 tables: tuple[str, ...] | None = None,
                 events: tuple[str, ...] = ROW_EVENTS, dedupe: bool = True) -> DataFrame:
@@ -39,8 +45,7 @@ def row_changes(entries: DataFrame, database: str = SUBSCRIBED_DATABASE,
     The entry filters are plain column predicates, so they reach the Parquet
     scan; redelivered entries collapse before the rows are unnested.
     """
-    cond = ((F.col("entry_type") == "ROWDATA") & (F.col("database") == database)
-            & F.col("event_type").isin(*events) & F.col("rows").isNotNull())
+    cond = row_entries(database, events)
     if tables is not None:
         cond = cond & F.col("table_name").isin(*tables)
     picked = entries.where(cond).select("log_file", "log_pos", "execute_time",
@@ -61,10 +66,13 @@ def topic_of(table: Column, event: Column) -> Column:
             .when((table == "user_info") & event.isin("INSERT", "UPDATE"), F.lit(TOPIC_USER_INFO)))
 
 
-def route_summary(changes: DataFrame) -> DataFrame:
-    """Changed rows per (table, change kind) and the topic they go to."""
-    return (changes.groupBy("table_name", "event_type")
-            .agg(F.count(F.lit(1)).alias("rows"))
+def route_summary(entries: DataFrame) -> DataFrame:
+    """Changed rows per (table, change kind) and the topic they go to. Only the
+    number of rows of each entry is shuffled, not the rows."""
+    once = (entries.where(row_entries()).select("log_file", "log_pos", "table_name", "event_type", F.size("rows").alias("n"))
+            .dropDuplicates(["log_file", "log_pos"]))
+    return (once.where("n > 0").groupBy("table_name", "event_type")
+            .agg(F.sum("n").alias("rows"))
             .select("table_name", "event_type",
                     topic_of(F.col("table_name"), F.col("event_type")).alias("topic"), "rows"))
 

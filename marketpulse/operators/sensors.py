@@ -18,11 +18,11 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), ",", -1)
 
     def part(i):
-        return F.regexp_replace(F.try_element_at(parts, F.lit(i)), r"^ +| +$", "")
+        return F.trim(F.try_element_at(parts, F.lit(i)))
 
     sid, ts_txt, vc_txt = part(1), part(2), part(3)
-    ts = F.when(ts_txt.rlike(r"^-?[0-9]+$"), ts_txt.try_cast("bigint"))
-    vc = F.when(vc_txt.rlike(r"^-?[0-9]+$"), vc_txt.try_cast("int"))
+    ts = F.when(ts_txt.rlike(r"^-?[0-9]+\z"), ts_txt.try_cast("bigint"))
+    vc = F.when(vc_txt.rlike(r"^-?[0-9]+\z"), vc_txt.try_cast("int"))
     valid = ((F.size(parts) == 3) & (F.length(sid) > 0) & ts.isNotNull() & vc.isNotNull())
     return lines.select("line_no", "value", sid.alias("id"), ts.alias("ts"), vc.alias("vc"),
                         F.coalesce(valid, F.lit(False)).alias("valid"))

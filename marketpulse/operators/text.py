@@ -17,8 +17,8 @@ LINES_PER_CHUNK = 1 << 14
 
 def tokens(lines: DataFrame) -> DataFrame:
     """One row per token: ``(line_id, pos, word)``."""
-    body = F.regexp_replace(F.col("value"), " +$", "")
-    keep = F.col("value").isNotNull() & ~F.col("value").rlike("^ +$")
+    body = F.rtrim("value")
+    keep = F.col("value").isNotNull() & ~F.col("value").rlike(r"^ +\z")
     return (lines.where(keep)
             .select("line_id", F.posexplode(F.split(body, " ", -1)).alias("pos", "word"))
             .select("line_id", F.col("pos").cast("int").alias("pos"), "word"))

@@ -100,13 +100,9 @@ def decode_batch(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def reject_messages(raw: DataFrame) -> DataFrame:
     """Undecodable messages, one row per distinct ``seq``, value exactly as landed."""
-    # Rows with one seq are identical copies, so grouping by all three
-    # columns collapses them; validity is a function of the value.
-    return (_with_valid(raw)
-            .groupBy("seq", "arrival_time", "value")
-            .agg(F.bool_or("valid").alias("valid"))
-            .where(~F.col("valid"))
-            .select("seq", "arrival_time", "value"))
+    # Rows with one seq are identical copies. Only the rejects are shuffled.
+    return (mark_valid(raw).where(~F.col("valid")).select("seq", "arrival_time", "value")
+            .dropDuplicates(["seq"]))
 
 
 def decode_launches(launch_log: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def cdc_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cdc_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.route_summary(changes(spark, base_dir))
+    return C.route_summary(read_table(spark, base_dir, "binlog_entries"))
 
 
 def cdc_fanout(spark: SparkSession, base_dir: str) -> DataFrame:

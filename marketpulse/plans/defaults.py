@@ -8,7 +8,7 @@ AS_OF = "2024-03-10"
 TILE_HOUR = "12"
 # Micro-batch examined by the seen/unseen device queries: its start and length.
 BATCH_START = "2024-03-01 00:00:00"
-BATCH_LENGTH = "1 hour"
+BATCH_LENGTH = "5 seconds"
 # Product search shown in the sale table, and the page of it.
 SEARCH_KEYWORD = "toaster"
 PAGE = 2

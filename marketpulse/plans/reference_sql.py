@@ -102,12 +102,12 @@ FROM range(24) t(h) LEFT JOIN c ON c.hour = lpad(CAST(h AS VARCHAR), 2, '0')"""
 UNSEEN_DEVICES = LAUNCHES + """
 SELECT b.seq, b.mid, b.log_date, b.ts FROM launches b
 WHERE b.arrival_time >= TIMESTAMP '2024-03-01 00:00:00'
-  AND b.arrival_time < TIMESTAMP '2024-03-01 01:00:00'
+  AND b.arrival_time < TIMESTAMP '2024-03-01 00:00:05'
   AND NOT EXISTS (SELECT 1 FROM launches h WHERE h.arrival_time < TIMESTAMP '2024-03-01 00:00:00'
                   AND h.log_date = b.log_date AND h.mid = b.mid)"""
 
 SEEN_DEVICES = LAUNCHES + """
-SELECT DISTINCT log_date, mid FROM launches WHERE arrival_time < TIMESTAMP '2024-03-01 01:00:00'"""
+SELECT DISTINCT log_date, mid FROM launches WHERE arrival_time < TIMESTAMP '2024-03-01 00:00:05'"""
 
 NEW_DEVICES = LAUNCHES + """
 SELECT log_date, count(*) AS new_mid FROM (SELECT mid, min(log_date) AS log_date FROM launches GROUP BY mid)
