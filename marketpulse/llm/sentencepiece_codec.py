@@ -19,6 +19,7 @@ import re
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,9 +58,9 @@ class Codec(dict):
         self.known = set("".join(self.ids))
         line = "" if "\n" in self.known else "\n"  # no piece spans the end of a line either
         self.words = re.compile(f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+|\n")
-        self.shown = [b"" if i in self.silent else " \u2047 ".encode() if i == self.unknown else
+        self.shown = np.array([b"" if i in self.silent else " \u2047 ".encode() if i == self.unknown else
                       bytes([self.byte_of[i]]) if i in self.byte_of else name.replace(SPACE, " ").encode()
-                      for i, name in enumerate(self.names)]
+                      for i, name in enumerate(self.names)], object)
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
@@ -147,8 +148,8 @@ class Codec(dict):
             self.clear()
         return b"".join(map(self.__getitem__, self.words.findall(self.prefix + text.replace(" ", SPACE))))
 
-    def text_of(self, ids: list[int]) -> str:
-        text = b"".join(map(self.shown.__getitem__, ids)).decode("utf-8", "replace")
+    def text_of(self, ids: np.ndarray) -> str:
+        text = b"".join(self.shown[ids].tolist()).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
@@ -181,6 +182,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
             bounds = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield piece.append_column("token_ids", pa.ListArray.from_arrays(pa.array(bounds), values))
+        codec.clear()  # the process lives on, and later tasks need the memory
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
@@ -195,7 +197,9 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "token_ids") -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 piece = batch.slice(at, 256)
-                texts = [codec.text_of(x or []) for x in piece[ids].to_pylist()]
+                lists = piece[ids]
+                values, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+                texts = [codec.text_of(own) for own in np.split(values, ends[:-1])]
                 yield piece.append_column("decoded", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

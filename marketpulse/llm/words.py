@@ -103,7 +103,7 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
 
 
 def pieces(batches: Iterable[pa.RecordBatch | pa.Table], text: str,
-           limit: int = 8 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+           limit: int = 4 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut batches so that each piece holds about ``limit`` bytes of text (a
     longer text is a piece of its own), which bounds a task's memory."""
     for batch in batches:
