@@ -70,7 +70,6 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, l
     # A line of n words, d of them distinct, has from d - 1 to n - 1 distinct bigrams.
     lines = docs.select(F.col(id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("at", "body"))
     short = lines.filter(F.length("body") >= 2 * min(sizes) * low)
-    words = short.withColumn("words", normalised(F.col("body"))).filter(F.size("words") > max(min(sizes) * low, 1))
 
     def closest(own: Column) -> Column:
         near = F.filter(table, lambda t: (F.size(own) >= F.size(t.grams) * low) & (F.size(own) <= F.size(t.grams) * high))
@@ -79,8 +78,8 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, l
             (-i).alias("order"), t.licence.alias("licence")))
         return F.array_max(scored)
 
-    fitting = words.filter(F.size(F.array_distinct("words")) - 1 <= max(sizes) * high)
-    best = fitting.withColumn("best", let(bigrams(F.col("words")), closest))
+    fits = lambda w: (F.size(w) > max(min(sizes) * low, 1)) & (F.size(F.array_distinct(w)) - 1 <= max(sizes) * high)
+    best = short.withColumn("best", let(normalised(F.col("body")), lambda w: F.when(fits(w), let(bigrams(w), closest))))
     return best.filter(F.col("best.dice") >= least).select(
         "doc_id", (F.col("at") + 1).alias("line"), F.col("best.licence").alias("licence"), F.col("best.dice").alias("dice"))
 
