@@ -90,6 +90,22 @@ def dense_hours(compare: DataFrame) -> DataFrame:
                     F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
 
 
+def dashboard_report(hourly: DataFrame, metrics: list[str], day) -> DataFrame:
+    """For each metric its 24 hours and their total (hour ``all``), on ``day``
+    and the day before; 0 where there is nothing. ``hourly`` holds
+    ``(metric, day, hour, value)``."""
+    today = as_date(day)
+    hours = [f"{h:02d}" for h in range(24)] + ["all"]
+    grid = hourly.sparkSession.createDataFrame([(m, h) for m in metrics for h in hours], "metric string, hour string")
+    per_hour = (hourly.where(F.col("day").isin(today, F.date_sub(today, 1)))
+                .select("metric", "day", F.explode(F.array("hour", F.lit("all"))).alias("hour"), "value")
+                .groupBy("metric", "hour")
+                .agg(F.sum(F.when(F.col("day") == today, F.col("value"))).alias("today"),
+                     F.sum(F.when(F.col("day") != today, F.col("value"))).alias("yesterday")))
+    return grid.join(per_hour, ["metric", "hour"], "left").select(
+        "metric", "hour", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ("today", "yesterday")])
+
+
 def _instant(value) -> Column:
     """A UTC ``yyyy-MM-dd HH:mm:ss`` text, a datetime or a Column as an instant."""
     if isinstance(value, Column):
@@ -131,6 +147,18 @@ def new_devices(launches: DataFrame) -> DataFrame:
     return first_day.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_mid"))
 
 
+def device_retention(launches: DataFrame) -> DataFrame:
+    """Per day of first launch, how many of its devices launched on each later
+    day, also as a percentage of them. One shuffle of launches, combined to the
+    distinct days of each device beforehand."""
+    days = launches.groupBy("mid").agg(F.collect_set("log_date").alias("days"))
+    active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("log_date"))
+    counts = active.groupBy("first_day", "log_date").agg(F.count(F.lit(1)).alias("devices"))
+    # On its first day every device of the group is active.
+    group = F.max("devices").over(Window.partitionBy("first_day"))
+    return counts.withColumn("pct", F.lit(100.0) * F.col("devices") / group)
+
+
 def late_launches(launches: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Per day, launches that landed more than ``delay`` after they happened."""
     late = launches.where(F.col("arrival_time") > F.col("event_time") + F.expr(f"INTERVAL {delay}"))

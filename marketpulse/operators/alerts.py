@@ -148,3 +148,15 @@ def alert_devices_daily(stored_alerts: DataFrame) -> DataFrame:
     from marketpulse.functions.text_values import utc_date_of_ms
     return (stored_alerts.groupBy(utc_date_of_ms(F.col("ts")).alias("alert_date"))
             .agg(F.count_distinct("mid").alias("devices"), F.count(F.lit(1)).alias("alerts")))
+
+
+def alert_account_orders(stored_alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The accounts that alerts name, with the number of their alerts and
+    devices, and how many orders they placed for what amount. Both sides are
+    reduced to one row per account before they meet."""
+    accounts = (stored_alerts.select("mid", F.explode("uids").alias("uid")).groupBy("uid")
+                .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices")))
+    bought = (orders.groupBy(F.col("user_id").alias("uid"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("amount")))
+    return accounts.join(bought, "uid", "left").select(
+        "uid", "alerts", "devices", F.coalesce("orders", F.lit(0)).alias("orders"), "amount")

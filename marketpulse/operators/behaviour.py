@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def page_views(behaviour: DataFrame) -> DataFrame:
     """``pv``: rows whose behaviour is exactly ``pv`` (repeats included)."""
     return behaviour.where(F.col("behavior") == "pv").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def hot_items_daily(behaviour: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed items of each UTC day; of equally viewed items the
+    smaller id comes first. Spark cuts each task's items to ``n`` per day before
+    they are shuffled by day."""
+    day = F.date_from_unix_date(F.expr("(ts - pmod(ts, 86400)) div 86400").cast("int"))
+    views = (behaviour.where(F.col("behavior") == "pv").groupBy(day.alias("day"), "item_id")
+             .agg(F.count(F.lit(1)).alias("pv")))
+    most_first = Window.partitionBy("day").orderBy(F.col("pv").desc(), "item_id")
+    return (views.withColumn("rank", F.row_number().over(most_first)).where(F.col("rank") <= n)
+            .select("day", "rank", "item_id", "pv"))

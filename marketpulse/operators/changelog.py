@@ -27,6 +27,9 @@ ORDER_FIELDS = ("id", "province_id", "consignee", "order_comment", "consignee_te
 DETAIL_FIELDS = ("id", "order_id", "sku_name", "sku_id", "order_price", "img_url", "sku_num")
 USER_FIELDS = ("id", "login_name", "user_level", "birthday", "gender")
 
+# Values of order_status.
+ORDER_PAID, ORDER_CANCELLED = "1002", "1003"
+
 ENTRY_ORDER = ("log_file", "log_pos", "row_index")
 
 
@@ -144,3 +147,42 @@ def user_versions(changes: DataFrame) -> DataFrame:
 def current_users(changes: DataFrame) -> DataFrame:
     """The user dimension: the latest record per user id."""
     return latest_per_id(user_versions(changes)).select(*USER_FIELDS)
+
+
+def order_marks(changes: DataFrame) -> DataFrame:
+    """What each captured order row says about its order's life: its fields, and
+    the time if it is a payment or a cancellation, each with the log position.
+    :func:`merge_order_marks` folds them, in any order and in any portions."""
+    rows = changes.where((F.col("table_name") == "order_info") & F.col("event_type").isin("INSERT", "UPDATE"))
+    at = F.struct(*ENTRY_ORDER, F.col("execute_time").alias("at"))
+    return (_fields(rows, ("id", "user_id", "order_status", "total_amount")).where(F.col("id").isNotNull())
+            .select("id", F.struct(*ENTRY_ORDER, "user_id", "order_status",
+                                   V.money(F.col("total_amount")).alias("total_amount")).alias("last"),
+                    at.alias("first"),
+                    F.when(F.col("order_status") == ORDER_PAID, at).alias("paid"),
+                    F.when(F.col("order_status") == ORDER_CANCELLED, at).alias("cancelled")))
+
+
+def merge_order_marks(marks: DataFrame) -> DataFrame:
+    """One row of marks per order: the last fields, the first time of each kind."""
+    return marks.groupBy("id").agg(F.max("last").alias("last"), *[F.min(c).alias(c) for c in ("first", "paid", "cancelled")])
+
+
+def order_lifecycle(marks: DataFrame) -> DataFrame:
+    """Each order's current status and when it was first seen, paid and cancelled."""
+    return merge_order_marks(marks).select(
+        "id", "last.user_id", "last.order_status", "last.total_amount", F.col("first.at").alias("first_at"),
+        F.col("paid.at").alias("paid_at"), F.col("cancelled.at").alias("cancelled_at"))
+
+
+def user_history(versions: DataFrame) -> DataFrame:
+    """Each user's attributes over time, from :func:`user_versions`: a captured
+    row that changes one of them ends the version before it. Of an entry's rows
+    for a user the last counts. All steps share one shuffle and sort by user."""
+    in_order = Window.partitionBy("id").orderBy(*ENTRY_ORDER)
+    by_time = Window.partitionBy("id").orderBy("log_file", "log_pos")
+    entry, attributes = F.struct("log_file", "log_pos"), F.struct(*USER_FIELDS[1:])
+    return (versions.withColumn("_next", F.lead(entry).over(in_order)).where(~F.col("_next").eqNullSafe(entry))
+            .withColumn("_before", F.lag(attributes).over(by_time)).where(~F.col("_before").eqNullSafe(attributes))
+            .select("id", F.row_number().over(by_time).alias("version"), *USER_FIELDS[1:],
+                    F.col("execute_time").alias("valid_from"), F.lead("execute_time").over(by_time).alias("valid_to")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.functions.text_values import utc_instant
+from marketpulse.functions.text_values import utc_date_of_ms, utc_instant
 from marketpulse.operators.activity import as_date
 
 SALE_DETAIL_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id",
@@ -61,6 +61,20 @@ def late_order_lines(orders: DataFrame, details: DataFrame, within: str = "20 se
             .select("order_detail_id", "order_id", F.col("create_date").alias("dt"), "gap_ms"))
 
 
+def sale_detail_gaps(orders: DataFrame, details: DataFrame, within: str = "20 seconds") -> DataFrame:
+    """Per capture day, the lines that the continuous sale-detail table lacks:
+    their order came more than ``within`` before or after them, or never
+    (``no_order_lines``). The others can be restated from the log."""
+    span = F.expr(f"INTERVAL {within}")
+    o = orders.select(F.col("id").alias("order_id"), F.col("arrival_time").alias("order_arrival"))
+    lines = details.select("order_id", "arrival_time").join(o, "order_id", "left")
+    no_order = F.col("order_arrival").isNull()
+    near = F.col("arrival_time").between(F.col("order_arrival") - span, F.col("order_arrival") + span)
+    return (lines.where(no_order | ~near)
+            .groupBy(utc_date_of_ms(F.unix_millis("arrival_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("missing_lines"), F.count_if(no_order).alias("no_order_lines")))
+
+
 def user_age(birthday: Column, as_of) -> Column:
     """Whole 365-day periods from ``birthday`` to ``as_of`` (leap days ignored,
     floored, negative before birth); NULL without a birthday."""
@@ -107,16 +121,17 @@ def enrich_pairs(pairs: DataFrame, versions: DataFrame, as_of,
 
 
 def sale_details(orders: DataFrame, details: DataFrame, versions: DataFrame, as_of,
-                 within: str | None = None) -> DataFrame:
+                 within: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The sale-detail wide table: each line with its order's fields and the
     buyer's gender, age and level as of the pair's later capture time. With
-    ``within`` only pairs captured at most that far apart are kept."""
+    ``within`` only pairs captured at most that far apart are kept; ``keep``
+    adds columns of the line."""
     pairs = _pairs(orders, details, ["order_status", "create_time", "user_id", "create_date"])
     if within is not None:
         span = F.expr(f"INTERVAL {within}")
         pairs = pairs.where(F.col("detail_arrival").between(F.col("order_arrival") - span,
                                                             F.col("order_arrival") + span))
-    return enrich_pairs(pairs, versions, as_of)
+    return enrich_pairs(pairs, versions, as_of, keep)
 
 
 def search_sales(sales: DataFrame, day, keyword: str) -> DataFrame:
@@ -187,8 +202,8 @@ def gmv_hourly(orders: DataFrame, day) -> DataFrame:
 def province_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
     """Order count and amount per province on ``day``, with the province name.
 
-    The province table is a fixed reference list (34 rows); its size is
-    checked before it is broadcast.
+    The province table is a fixed reference list (34 rows), far below the size
+    up to which Spark broadcasts a table by itself.
     """
     pid = F.when(F.col("province_id").rlike("^[0-9]+$"), F.col("province_id").try_cast("int"))
     per = (orders.where(F.col("create_date") == as_date(day))
@@ -196,8 +211,7 @@ def province_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.sum("total_amount").cast("decimal(28,2)").alias("amount")))
     names = provinces.select("province_id", "province_name")
-    from marketpulse.plans.sizing import broadcast_if_small
-    return (per.join(broadcast_if_small(names, max_rows=100_000), "province_id", "left")
+    return (per.join(names, "province_id", "left")
             .select("province_id", "province_name", "orders", "amount"))
 
 
@@ -211,13 +225,21 @@ def user_sku_daily(orders: DataFrame, details: DataFrame) -> DataFrame:
                  .alias("order_amount")))
 
 
+def user_level_revenue(sales: DataFrame) -> DataFrame:
+    """Amount and distinct orders per day and buyer level, from sale-detail rows
+    with their ``sku_num``. The level is the buyer's at the time of the sale;
+    unknown buyers and orders without a day form groups of their own."""
+    return (sales.groupBy("dt", "user_level")
+            .agg(F.sum(F.col("sku_price") * F.col("sku_num")).cast("decimal(38,2)").alias("amount"),
+                 F.count_distinct("order_id").alias("orders")))
+
+
 def region_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
     """Order count and amount per sales region on ``day``: provinces rolled up
     through the province table; orders of unknown provinces form a NULL region."""
-    from marketpulse.plans.sizing import broadcast_if_small
     per_province = province_sales(orders, provinces, day)
     regions = provinces.select("province_id", "region_id", "region_name")
-    return (per_province.join(broadcast_if_small(regions, max_rows=100_000), "province_id", "left")
+    return (per_province.join(regions, "province_id", "left")
             .groupBy("region_id", "region_name")
             .agg(F.sum("orders").alias("orders"),
                  F.sum("amount").cast("decimal(28,2)").alias("amount")))

@@ -90,6 +90,10 @@ def new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.new_devices(launch_messages(spark, base_dir))
 
 
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.device_retention(launch_messages(spark, base_dir))
+
+
 def late_launches(spark: SparkSession, base_dir: str, delay: str = D.LATE_DELAY) -> DataFrame:
     return A.late_launches(launches(spark, base_dir), delay)
 

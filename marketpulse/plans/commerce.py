@@ -132,6 +132,15 @@ def region_sales(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY) ->
     return S.region_sales(orders(spark, base_dir), read_table(spark, base_dir, "province_dim"), day)
 
 
+def sale_detail_gaps(spark: SparkSession, base_dir: str, within: str = D.JOIN_WITHIN) -> DataFrame:
+    return S.sale_detail_gaps(orders(spark, base_dir), details(spark, base_dir), within)
+
+
+def user_level_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.user_level_revenue(S.sale_details(
+        orders(spark, base_dir), details(spark, base_dir), versions(spark, base_dir), D.AS_OF, keep=("sku_num",)))
+
+
 def user_sku_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.user_sku_daily(orders(spark, base_dir), details(spark, base_dir))
 

@@ -8,11 +8,13 @@ folder (``spark.checkpoint.dir``), and returns the job's result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketpulse.operators import activity as A
 from marketpulse.plans import defaults as D
 from marketpulse.session import new_run_dir
 from marketpulse.sources.tables import read_stream, read_table, table_path
-from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, text_jobs
+from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, document_jobs, text_jobs
 from marketpulse.streaming.runner import run_to_end
 
 
@@ -119,3 +121,40 @@ def sale_detail_backfill_job(spark: SparkSession, base_dir: str, as_of: str = D.
               "user_id string, sku_id string, user_gender string, user_age int, user_level string, "
               "sku_price decimal(18,2), sku_name string, dt date")
     return spark.read.schema(schema).parquet(f"{out}/sale_detail").select(*SALE_DETAIL_COLUMNS)
+
+
+def order_lifecycle_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "order_lifecycle_job")
+    run_to_end(changelog_jobs.order_lifecycle_job(spark, _stream(spark, base_dir, "binlog_entries"), out))
+    return changelog_jobs.order_lifecycle_table(spark, out)
+
+
+def user_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "user_history_job")
+    run_to_end(changelog_jobs.user_dimension_job(spark, _stream(spark, base_dir, "binlog_entries"), out))
+    return changelog_jobs.user_history_table(spark, out)
+
+
+def document_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "document_index_job")
+    run_to_end(document_jobs.document_index_job(spark, _stream(spark, base_dir, "launch_log"), out))
+    return document_jobs.document_index(spark, out)
+
+
+def dashboard_report(spark: SparkSession, devices_dir: str, orders_dir: str, day) -> DataFrame:
+    """Active devices and order amount of ``day`` and the day before, by hour and
+    in total, from the hourly tables that the two jobs keep. Reads only the
+    partitions of these two days."""
+    devices = activity_jobs.dau_hourly_table(spark, devices_dir).select(
+        F.lit("dau").alias("metric"), F.col("log_date").alias("day"), "hour", F.col("dau").cast("decimal(28,2)").alias("value"))
+    amounts = changelog_jobs.gmv_hourly_table(spark, orders_dir).select(
+        F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"), "hour", F.col("amount").alias("value"))
+    return A.dashboard_report(devices.unionByName(amounts), ["dau", "order_amount"], day)
+
+
+def dashboard_report_job(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY) -> DataFrame:
+    """Bring the stored tables up to date, then report from them."""
+    devices, orders = new_run_dir(spark, "report_devices"), new_run_dir(spark, "report_orders")
+    run_to_end(activity_jobs.dau_job(spark, _stream(spark, base_dir, "launch_log"), devices, hourly=True),
+               changelog_jobs.gmv_order_job(spark, _stream(spark, base_dir, "binlog_entries"), orders, hourly=True))
+    return dashboard_report(spark, devices, orders, day)

@@ -483,3 +483,86 @@ SELECT line_id, pos, word,
 FROM tokens"""
 
 PAGE_VIEWS = "SELECT count(*) AS pv FROM user_behavior WHERE behavior = 'pv'"
+
+HOT_ITEMS_DAILY = """
+SELECT day, rank, item_id, pv FROM (
+  SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, item_id, count(*) AS pv,
+    row_number() OVER (PARTITION BY CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE)
+                       ORDER BY count(*) DESC, item_id) AS rank
+  FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2)
+WHERE rank <= 10"""
+
+# --- reports over several inputs and kept histories ------------------------
+
+DEVICE_RETENTION = LAUNCHES + """,
+firstday AS (SELECT mid, min(log_date) AS first_day FROM launches GROUP BY mid),
+sizes AS (SELECT first_day, count(*) AS n FROM firstday GROUP BY first_day)
+SELECT first_day, log_date, count(DISTINCT mid) AS devices, 100.0 * count(DISTINCT mid) / any_value(n) AS pct
+FROM launches JOIN firstday USING (mid) JOIN sizes USING (first_day) GROUP BY first_day, log_date"""
+
+DOCUMENT_INDEX = LAUNCHES + """
+SELECT uid AS doc_id, seq, mid, area, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid ORDER BY seq DESC) AS rn FROM launches)
+WHERE rn = 1 OR uid IS NULL"""
+
+SALE_DETAIL_GAPS = ORDERS_CTE + """
+SELECT CAST(d.arrival_time AS DATE) AS day, count(*) AS missing_lines, count(*) FILTER (WHERE o.id IS NULL) AS no_order_lines
+FROM details d LEFT JOIN orders o ON d.order_id = o.id
+WHERE o.id IS NULL OR abs(epoch_us(d.arrival_time) - epoch_us(o.arrival_time)) > 20000000
+GROUP BY 1"""
+
+USER_LEVEL_REVENUE = ORDERS_CTE + """
+SELECT s.dt, s.user_level, CAST(sum(p.order_price * p.sku_num) AS DECIMAL(38,2)) AS amount,
+  count(DISTINCT s.order_id) AS orders
+FROM sales s JOIN pairs p ON p.order_detail_id = s.order_detail_id GROUP BY s.dt, s.user_level"""
+
+ALERT_ACCOUNT_ORDERS = ORDERS_CTE + "," + WINDOWS_CTE.removeprefix("WITH") + """,
+stored AS (
+  SELECT mid, unnest(uids) AS uid FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid, CAST(floor(ts / 60000) AS BIGINT)
+                                 ORDER BY window_end DESC) AS rn
+    FROM alert_windows)
+  WHERE rn = 1)
+SELECT uid, count(*) AS alerts, count(DISTINCT mid) AS devices,
+  (SELECT count(*) FROM orders WHERE user_id = uid) AS orders,
+  (SELECT CAST(sum(total_amount) AS DECIMAL(28,2)) FROM orders WHERE user_id = uid) AS amount
+FROM stored GROUP BY uid"""
+
+DASHBOARD_REPORT = ORDERS_CTE + "," + FIRST_LAUNCH_CTE.removeprefix("WITH") + """,
+facts AS (
+  SELECT 'dau' AS metric, log_date AS day, log_hour AS hour, 1.0 AS value FROM first
+  UNION ALL SELECT 'order_amount', create_date, create_hour, CAST(total_amount AS DOUBLE) FROM orders),
+hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h) UNION ALL SELECT 'all'),
+cells AS (SELECT metric, hour FROM (VALUES ('dau'), ('order_amount')) m(metric), hours)
+SELECT c.metric, c.hour,
+  coalesce(sum(value) FILTER (WHERE day = DATE '2024-03-01'), 0.0) AS today,
+  coalesce(sum(value) FILTER (WHERE day = DATE '2024-02-29'), 0.0) AS yesterday
+FROM cells c LEFT JOIN facts f ON f.metric = c.metric AND c.hour IN (f.hour, 'all')
+GROUP BY c.metric, c.hour"""
+
+ORDER_LIFECYCLE = CHANGES_CTE + """,
+steps AS (
+  SELECT """ + ", ".join(f"{_field(f)} AS {f}" for f in ("id", "user_id", "order_status", "total_amount")) + """,
+    timezone('UTC', execute_time) AS captured,
+    row_number() OVER (ORDER BY log_file, log_pos, row_index) AS pos
+  FROM changes WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE'))
+SELECT l.id, l.user_id, l.order_status, """ + _MONEY.format(v="l.total_amount") + """ AS total_amount,
+  f.first_at, f.paid_at, f.cancelled_at
+FROM steps l JOIN (
+  SELECT id, max(pos) AS pos, arg_min(captured, pos) AS first_at,
+    arg_min(captured, pos) FILTER (WHERE order_status = '1002') AS paid_at,
+    arg_min(captured, pos) FILTER (WHERE order_status = '1003') AS cancelled_at
+  FROM steps WHERE id IS NOT NULL GROUP BY id) f ON l.id = f.id AND l.pos = f.pos"""
+
+USER_HISTORY = ORDERS_CTE + """,
+per_entry AS (
+  SELECT * FROM user_versions WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, log_file, log_pos ORDER BY row_index DESC) = 1),
+changed AS (
+  SELECT *, lag(id) OVER w IS NULL
+    OR lag(login_name) OVER w IS DISTINCT FROM login_name OR lag(user_level) OVER w IS DISTINCT FROM user_level
+    OR lag(birthday) OVER w IS DISTINCT FROM birthday OR lag(gender) OVER w IS DISTINCT FROM gender AS opens
+  FROM per_entry WINDOW w AS (PARTITION BY id ORDER BY log_file, log_pos))
+SELECT id, row_number() OVER w AS version, login_name, user_level, birthday, gender,
+  execute_time AS valid_from, lead(execute_time) OVER w AS valid_to
+FROM changed WHERE opens WINDOW w AS (PARTITION BY id ORDER BY log_file, log_pos)"""

@@ -58,3 +58,7 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.page_views(read_table(spark, base_dir, "user_behavior"))
+
+
+def hot_items_daily(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return behaviour.hot_items_daily(read_table(spark, base_dir, "user_behavior"), n)

@@ -68,9 +68,9 @@ def read_keyed(spark: SparkSession, path: str, schema: str | T.StructType, keys:
         return best_per_key(read_all(spark, path, schema), keys, order)
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = _stored(spark, path, T.StructType([*schema, *STAMPS]))
-    restated = F.max(F.when(F.col(MARK), F.col(WRITTEN))).over(Window.partitionBy(*groups))
-    rows = rows.withColumn("_since", F.coalesce(restated, F.lit(0))).where(
-        (F.col(WRITTEN) >= F.col("_since")) & ~F.coalesce(MARK, F.lit(False)))
+    restated = rows.where(F.col(MARK)).groupBy(*groups).agg(F.max(WRITTEN).alias("_since"))
+    rows = rows.where(~F.coalesce(MARK, F.lit(False))).join(restated, list(groups), "left").where(
+        F.col("_since").isNull() | (F.col(WRITTEN) >= F.col("_since")))
     return best_per_key(rows.select(schema.fieldNames()), keys, order)
 
 

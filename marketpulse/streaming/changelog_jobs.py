@@ -83,6 +83,34 @@ def user_version_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return K.read_keyed(spark, f"{out_dir}/user_versions", VERSION_SCHEMA, POSITION, ["id"])
 
 
+def user_history_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every version of each user with its period of validity."""
+    return C.user_history(K.read_all(spark, f"{out_dir}/user_versions", VERSION_SCHEMA))
+
+
+_AT = "struct<log_file:string,log_pos:bigint,row_index:int,at:timestamp>"
+ORDER_MARK_SCHEMA = ("id string, last struct<log_file:string,log_pos:bigint,row_index:int,user_id:string,"
+                     f"order_status:string,total_amount:decimal(18,2)>, first {_AT}, paid {_AT}, cancelled {_AT}")
+
+
+def order_lifecycle_job(spark: SparkSession, entries: DataFrame, out_dir: str,
+                        trigger: Trigger = Trigger()):
+    """Maintain each order's status and its times of payment and cancellation.
+
+    A batch adds one row of marks per order it touched; reading folds them by
+    log position, so neither late, repeated nor replayed entries matter."""
+
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        changes = C.row_changes(batch, tables=("order_info",), events=("INSERT", "UPDATE"), dedupe=False)
+        K.append(C.merge_order_marks(C.order_marks(changes)), f"{out_dir}/order_marks", [], batch_name)
+
+    return start_foreach_batch(entries, handle, f"{out_dir}/_checkpoint", trigger, "order_lifecycle_job")
+
+
+def order_lifecycle_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return C.order_lifecycle(K.read_all(spark, f"{out_dir}/order_marks", ORDER_MARK_SCHEMA))
+
+
 ORDER_TABLE_COLUMNS = ("id", "province_id", "order_status", "user_id", "total_amount", "create_time",
                        "create_date", "create_hour", "arrival_time")
 

@@ -63,6 +63,11 @@ BATCH_PAIRS = {
     "word_count": (PS.word_count, R.WORD_COUNT),
     "running_word_count": (PS.running_word_count, R.RUNNING_WORD_COUNT),
     "page_views": (PS.page_views, R.PAGE_VIEWS),
+    "device_retention": (PA.device_retention, R.DEVICE_RETENTION),
+    "sale_detail_gaps": (PC.sale_detail_gaps, R.SALE_DETAIL_GAPS),
+    "user_level_revenue": (PC.user_level_revenue, R.USER_LEVEL_REVENUE),
+    "alert_account_orders": (PX.alert_account_orders, R.ALERT_ACCOUNT_ORDERS),
+    "hot_items_daily": (PS.hot_items_daily, R.HOT_ITEMS_DAILY),
 }
 
 JOB_PAIRS = {
@@ -80,6 +85,10 @@ JOB_PAIRS = {
     "stream_word_count_job": (PJ.stream_word_count_job, R.WORD_COUNT),
     "running_word_count_job": (PJ.running_word_count_job, R.RUNNING_WORD_COUNT),
     "sensor_max_job": (PJ.sensor_max_job, R.SENSOR_MAX_RECORD_LAST),
+    "dashboard_report_job": (PJ.dashboard_report_job, R.DASHBOARD_REPORT),
+    "order_lifecycle_job": (PJ.order_lifecycle_job, R.ORDER_LIFECYCLE),
+    "user_history_job": (PJ.user_history_job, R.USER_HISTORY),
+    "document_index_job": (PJ.document_index_job, R.DOCUMENT_INDEX),
 }
 
 TABLES = ("launch_log", "action_log", "binlog_entries", "sensor_lines", "word_lines",
