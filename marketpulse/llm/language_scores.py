@@ -6,9 +6,11 @@ over its words of the loss under the background model less that under the
 target model; the higher, the more it resembles the target.
 
 Each document is scored with counts of the other half of the corpus, so that no
-text is judged by its own words. Pairs of words meet their counts where they
-are counted: a bucket gets all occurrences of its pairs, packed by document, and
-answers with a sum for each document.
+text is judged by its own words. Every word and pair of words is counted, known
+by a 64-bit hash. Documents are dealt into parts; a part sends each of its
+distinct hashes once to the bucket that owns it, and the bucket answers with
+their counts in the whole corpus. A word that all documents hold thus costs a
+bucket one value for each part.
 """
 
 from __future__ import annotations
@@ -18,48 +20,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.frames import documents, part_count, stored, table
-from marketpulse.llm.recurrence import is_in
-from marketpulse.llm.words import Words, mix, pieces, split_words
+from marketpulse.llm.frames import documents, part_count, share_of, table
+from marketpulse.llm.words import BASE, Words, mix, pieces, split_words
 
-VOCABULARY = 1 << 16   # most frequent words; the others count as one unknown word
 SMOOTHING = 8.0        # weight of the unigram estimate, in words
 
 
-class Vocabulary:
-    """Word counts of the target (1) and the background (0) in each half of the
-    corpus, as an array of words x 2 x 2; the last entry is the unknown word."""
+def keys_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key of each word, which is odd, that of each pair of neighbouring
+    words in a text, which is even, and the positions of the pairs' second words."""
+    word = words.hashes() | np.uint64(1)
+    row = words.rows()
+    second = np.flatnonzero(row[1:] == row[:-1]) + 1
+    return word, mix(word[second - 1] * np.uint64(BASE) + word[second]) & ~np.uint64(1), second
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
-        self.hashes, self.counts = hashes, counts
-        total = counts.sum(0, keepdims=True)
-        self.share = (counts + 1) / (total + len(counts))
 
-    def number(self, words: Words) -> np.ndarray:
-        hashes = words.hashes()
-        at = np.searchsorted(self.hashes, hashes)
-        return np.where(is_in(hashes, self.hashes), at, len(self.hashes))
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with all their first bytes together, then all second ones and so
+    on, which compresses well where they are small or in order."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def count_words(docs: DataFrame) -> Vocabulary:
-    """The most frequent words of ``docs`` (text, target, half) with their counts."""
-    def count(batches):
-        for piece in pieces(batches, "text"):
-            words = split_words(piece["text"])
-            group = piece["half"].to_numpy() * 2 + piece["target"].to_numpy()
-            distinct, at = np.unique(words.hashes(), return_inverse=True)
-            counts = np.bincount(at * 4 + group[words.rows()], minlength=4 * len(distinct)).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *(pa.array(c) for c in counts.T)],
-                                             ["word", "c0", "c1", "c2", "c3"])
-
-    sums = [F.sum(f"c{i}").alias(f"c{i}") for i in range(4)]
-    counts = stored(docs.mapInArrow(count, "word long, c0 long, c1 long, c2 long, c3 long").groupBy("word").agg(*sums), "words")
-    total = np.array([x or 0 for x in counts.agg(*sums).first()], float)
-    top = counts.orderBy(F.expr("c0 + c1 + c2 + c3").desc(), "word").limit(VOCABULARY - 1).collect()
-    hashes = np.array([r[0] for r in top], np.int64).view(np.uint64)
-    known = np.array([r[1:] for r in top], float).reshape(-1, 4)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], np.concatenate([known[order], [total - known.sum(0)]]).reshape(-1, 2, 2))
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(size, -1).T.tobytes(), kind)
+
+
+def count_keys(texts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of ``texts`` in order, how often each occurs, and its bucket."""
+    found = []
+    for piece in pieces([texts], "text"):
+        word, pair, _ = keys_of(split_words(piece["text"]))
+        found.append(np.unique(np.concatenate([word, pair]), return_counts=True))
+    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([n for _, n in found]), minlength=len(keys)).astype(np.uint32)
+    return keys, counts, ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
 
 
 def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,76 +64,69 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
     A text without words scores 0. Rows that share an id get the score of their
     texts together; rows without an id aren't part of the target.
     """
-    spark = docs.sparkSession
-    buckets = part_count(spark)
+    buckets = part_count(docs.sparkSession)
     wanted = targets.select(F.col(id).alias("_id")).distinct().withColumn("_target", F.lit(1))
+    # All documents of a part are in the same half, and all or none in the target.
+    group = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) * 2 + F.coalesce("_target", F.lit(0))
     rows = (docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).join(wanted, F.col("doc_id") == F.col("_id"), "left")
-            .select("text", F.xxhash64("doc_id").alias("doc"), F.coalesce("_target", F.lit(0)).alias("target"),
-                    (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))).cast("int").alias("half")))
-    vocabulary = count_words(rows)
-    unknown = len(vocabulary.hashes)
-
-    def ask(batches):
-        """Losses of words after an unknown word or the start of a text are
-        final here; all other words go to the bucket of their pair."""
-        for piece in pieces(batches, "text"):
-            words = split_words(piece["text"])
-            number, row = vocabulary.number(words), words.rows()
-            doc, half = piece["doc"].to_numpy(), piece["half"].to_numpy()
-            group = (half * 2 + piece["target"].to_numpy()).astype(np.uint8)
-            first = np.ones(len(number), bool)
-            first[1:] = row[1:] != row[:-1]
-            before = np.concatenate([[unknown], number[:-1]])[:len(number)]
-            alone = first | (before == unknown) | (number == unknown)
-            share = vocabulary.share[number[alone], 1 - half[row[alone]]]
-            sums = np.bincount(row[alone], np.log(share[:, 1]) - np.log(share[:, 0]), minlength=len(doc))
-            pair = (before[~alone].astype(np.uint32) << np.uint32(16)) | number[~alone].astype(np.uint32)
-            bucket = (mix(pair.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket * len(doc) + row[~alone], kind="stable")
-            pair, bucket, row = pair[order], bucket[order], row[~alone][order]
-            run = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (row[1:] != row[:-1])])) if len(pair) else np.zeros(0, int)
-            size = np.diff(np.append(run, len(pair))).astype(np.int32)
-            out = [(-1, doc.tobytes(), None, np.diff(words.bounds).astype(np.int32).tobytes(), sums.tobytes())]
-            cut = np.searchsorted(bucket[run], np.arange(buckets + 1))
-            for b, (start, end) in enumerate(zip(cut, cut[1:])):
-                if end > start:
-                    own = row[run[start:end]]
-                    last = run[end] if end < len(run) else len(pair)
-                    out.append((b, doc[own].tobytes(), group[own].tobytes(), size[start:end].tobytes(), pair[run[start]:last].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))],
-                                             ["bucket", "docs", "groups", "sizes", "pairs"])
+            .select("text", F.xxhash64("doc_id").alias("doc"),
+                    (share_of(-(-buckets // 4), "doc_id", "text") * 4 + group).cast("int").alias("part")))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        """A message to every bucket, as each also tells its share of the totals."""
+        keys, counts, bucket = count_keys(texts, buckets)
+        order = np.argsort(bucket, kind="stable")
+        cut = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+        return pa.table({"bucket": pa.array(range(buckets), pa.int32()),
+                         "part": pa.array([texts["part"][0].as_py()] * buckets, pa.int32()),
+                         "keys": pa.array([packed(k) for k in np.split(keys[order], cut)], pa.binary()),
+                         "counts": pa.array([packed(n) for n in np.split(counts[order], cut)], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(asked[name].to_pylist()), kind)
-        if asked["bucket"][0].as_py() < 0:
-            doc, n, sums = join("docs", np.int64), join("sizes", np.int32), join("pairs", np.float64)
-        else:
-            doc, group, size, pair = join("docs", np.int64), join("groups", np.uint8), join("sizes", np.int32), join("pairs", np.uint32)
-            distinct, at = np.unique(pair, return_inverse=True)
-            counts = np.bincount(at * 4 + np.repeat(group, size), minlength=4 * len(distinct)).reshape(-1, 2, 2)
-            before, number = distinct >> np.uint32(16), distinct & np.uint32(0xFFFF)
-            chance = (counts + SMOOTHING * vocabulary.share[number]) / (vocabulary.counts[before] + SMOOTHING)
-            gain = np.log(chance[..., 1]) - np.log(chance[..., 0])
-            sums = np.add.reduceat(gain[at, np.repeat(1 - (group >> 1), size)], np.cumsum(size) - size)
-            n = np.zeros(len(doc), np.int32)
-        part = doc % buckets
-        order = np.argsort(part, kind="stable")
-        cut = np.flatnonzero(np.diff(part[order])) + 1
-        own = [np.split(x[order], cut) for x in (part, doc, n.astype(np.int64), sums)]
-        return pa.table({"part": pa.array([int(p[0]) for p in own[0]], pa.int32()),
-                         **{name: pa.array([x.tobytes() for x in values], pa.binary()) for name, values in zip(("docs", "n", "gain"), own[1:])}})
-
-    def total(answers: pa.Table) -> pa.Table:
-        doc, n, gain = (np.frombuffer(b"".join(answers[name].to_pylist()), kind)
-                        for name, kind in (("docs", np.int64), ("n", np.int64), ("gain", np.float64)))
-        distinct, at = np.unique(doc, return_inverse=True)
-        return pa.table({"doc": pa.array(distinct), "n_words": pa.array(np.bincount(at, n).astype(np.int64)), "gain": pa.array(np.bincount(at, gain))})
-
-    asked = rows.mapInArrow(ask, "bucket int, docs binary, groups binary, sizes binary, pairs binary")
-    # Sums that are final are spread over as many tasks as there are buckets.
-    sums = (asked.groupBy("bucket", F.when(F.col("bucket") < 0, F.pmod(F.xxhash64("docs"), F.lit(buckets))).alias("share"))
-            .applyInArrow(answer, "part int, docs binary, n binary, gain binary")
-            .groupBy("part").applyInArrow(total, "doc long, n_words long, gain double"))
+        """To each part the counts of its keys in the other half, in the order
+        asked, with the number of distinct words and of all words there."""
+        part = asked["part"].to_numpy()
+        keys = [unpacked(k, np.uint64) for k in asked["keys"].to_pylist()]
+        sizes = [len(k) for k in keys]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        own = np.concatenate([unpacked(n, np.uint32) for n in asked["counts"].to_pylist()])
+        counts = np.bincount(at * 4 + np.repeat(part % 4, sizes), own, 4 * len(distinct)).astype(np.int64).reshape(-1, 2, 2)
+        is_word = (distinct & np.uint64(1)) == 1
+        total = counts[is_word].sum(0)
+        out = [(int(p), asked["bucket"][0].as_py(), int(is_word.sum()), *map(int, total[1 - p % 4 // 2]),
+                *(packed(np.ascontiguousarray(c)) for c in counts[i, 1 - p % 4 // 2].astype(np.uint32).T))
+               for p, i in zip(part, np.split(at, np.cumsum(sizes)[:-1]))]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), *[pa.int64()] * 3, *[pa.binary()] * 2))],
+                        ["part", "bucket", "words", "total0", "total1", "counts0", "counts1"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _, bucket = count_keys(texts, buckets)
+        answers = answers.sort_by("bucket")
+        size = sum(answers["words"].to_pylist()) + 1
+        models = []
+        for group in ("0", "1"):
+            counts = np.empty(len(keys))
+            counts[np.argsort(bucket, kind="stable")] = np.concatenate([unpacked(c, np.uint32) for c in answers["counts" + group].to_pylist()])
+            models.append((counts, sum(answers["total" + group].to_pylist())))
+        n_words, gains = [], []
+        for piece in pieces([texts], "text"):
+            words = split_words(piece["text"])
+            word, pair, second = keys_of(words)
+            word, pair = np.searchsorted(keys, word), np.searchsorted(keys, pair)
+            loss = []
+            for counts, total in models:
+                chance = (counts[word] + 1) / (total + size)
+                chance[second] = (counts[pair] + SMOOTHING * chance[second]) / (counts[word[second - 1]] + SMOOTHING)
+                loss.append(-np.log(chance))
+            n_words.append(np.diff(words.bounds))
+            gains.append(np.bincount(words.rows(), loss[0] - loss[1], len(n_words[-1])))
+        return pa.table({"doc": texts["doc"], "n_words": pa.array(np.concatenate(n_words).astype(np.int64)),
+                         "gain": pa.array(np.concatenate(gains).astype(float))})
+
+    answers = (rows.groupBy("part").applyInArrow(ask, "bucket int, part int, keys binary, counts binary")
+               .groupBy("bucket").applyInArrow(answer, "part int, bucket int, words long, total0 long, total1 long, counts0 binary, counts1 binary"))
+    sums = (rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "doc long, n_words long, gain double")
+            .groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")))
     ids = docs.select(F.col(id).alias("doc_id"))
     return ids.join(sums, F.xxhash64("doc_id") == sums.doc).select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).otherwise(0.0).alias("score"))

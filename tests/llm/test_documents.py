@@ -211,3 +211,20 @@ def test_language_scores(spark, docs, rows):
         w, other = split(r[1]), 1 - half[r[0]]
         want = sum(loss((other, False), w, i) - loss((other, True), w, i) for i in range(len(w))) / max(len(w), 1)
         assert got[r[0]].n_words == len(w) and got[r[0]].score == pytest.approx(want, abs=1e-6)
+
+
+def test_language_scores_count_every_word_of_a_large_vocabulary(spark):
+    # Invented words, more than 2**16 of them, each in all eight documents; the
+    # documents of the target have them in another order.
+    names = [f"w{i}" for i in range(70_000)]
+    texts = {i: " ".join(names if i % 2 else names[::-1]) for i in range(8)}
+    got = language_scores.target_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                        spark.createDataFrame([(i,) for i in (1, 3, 5, 7)], "doc_id long")).collect()
+    half = {r.doc_id: r.half for r in spark.range(8).selectExpr("id doc_id", "pmod(xxhash64(id, 1), 2) half").collect()}
+    size = len(names) + 1
+    for r in got:
+        n = [sum(half[i] != half[r.doc_id] and i % 2 == g for i in texts) for g in (0, 1)]
+        share = [(k + 1) / (k * len(names) + size) for k in n]
+        pair = [((k if r.doc_id % 2 == g else 0) + 8 * share[g]) / (k + 8) for g, k in enumerate(n)]
+        want = math.log(share[1] / share[0]) + (len(names) - 1) * math.log(pair[1] / pair[0])
+        assert r.score == pytest.approx(want / len(names), abs=1e-6)
