@@ -190,41 +190,45 @@ def test_passage_quality_learns_from_few_bad_passages(spark):
     assert 0 <= got[1000].score == got[1001].score <= 1
 
 
-def test_language_scores(spark, docs, rows):
-    rows = rows[:-2]  # unique ids
-    docs, targets = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), set(range(0, 40, 3))
-    half = dict(map(tuple, docs.select("doc_id", F.expr("pmod(xxhash64(doc_id, 1), 2)")).collect()))
+def scores_by_hand(texts, targets):
+    """The number of words and the score of each text, with the counts of all other texts."""
     word, pair, total = collections.Counter(), collections.Counter(), collections.Counter()
-    for r in rows:
-        w, k = split(r[1]), (half[r[0]], r[0] in targets)
-        total[k] += len(w)
-        word.update((k, x) for x in w)
-        pair.update((k, p) for p in zip(w, w[1:]))
-    size = len({x for r in rows for x in split(r[1])}) + 1
+    own = {i: (collections.Counter(w), collections.Counter(zip(w, w[1:])), len(w)) for i, t in texts.items() for w in [split(t)]}
+    for i, (words, pairs, n) in own.items():
+        k = i in targets
+        total[k] += n
+        word.update({(k, x): c for x, c in words.items()})
+        pair.update({(k, x): c for x, c in pairs.items()})
+    size = len({x for words, _, _ in own.values() for x in words}) + 1
+
+    def loss(i, k, w, at):
+        words, pairs, n = own[i] if k == (i in targets) else ({}, {}, 0)
+        count = lambda x: word[k, x] - words.get(x, 0)
+        share = (count(w[at]) + 1) / (total[k] - n + size)
+        if not at:
+            return -math.log(share)
+        both = (w[at - 1], w[at])
+        return -math.log((pair[k, both] - pairs.get(both, 0) + 8 * share) / (count(w[at - 1]) + 8))
+
+    return {i: (len(w), sum(loss(i, False, w, at) - loss(i, True, w, at) for at in range(len(w))) / max(len(w), 1))
+            for i, t in texts.items() for w in [split(t)]}
 
-    def loss(k, w, i):
-        share = (word[k, w[i]] + 1) / (total[k] + size)
-        return -math.log(share if not i else (pair[k, (w[i - 1], w[i])] + 8 * share) / (word[k, w[i - 1]] + 8))
 
-    got = {r.doc_id: r for r in language_scores.target_scores(docs, spark.createDataFrame([(i,) for i in targets], "doc_id long")).collect()}
-    for r in rows:
-        w, other = split(r[1]), 1 - half[r[0]]
-        want = sum(loss((other, False), w, i) - loss((other, True), w, i) for i in range(len(w))) / max(len(w), 1)
-        assert got[r[0]].n_words == len(w) and got[r[0]].score == pytest.approx(want, abs=1e-6)
+def test_language_scores(spark, docs, rows):
+    docs, targets = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), set(range(0, 40, 3))
+    want = scores_by_hand({r[0]: r[1] for r in rows[:-2]}, targets)  # unique ids
+    got = language_scores.target_scores(docs, spark.createDataFrame([(i,) for i in targets], "doc_id long")).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert (r.n_words, r.score) == (want[r.doc_id][0], pytest.approx(want[r.doc_id][1], abs=1e-6))
 
 
 def test_language_scores_count_every_word_of_a_large_vocabulary(spark):
     # Invented words, more than 2**16 of them, each in all eight documents; the
     # documents of the target have them in another order.
     names = [f"w{i}" for i in range(70_000)]
-    texts = {i: " ".join(names if i % 2 else names[::-1]) for i in range(8)}
+    texts, targets = {i: " ".join(names if i % 2 else names[::-1]) for i in range(8)}, {1, 3, 5, 7}
+    want = scores_by_hand(texts, targets)
     got = language_scores.target_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
-                                        spark.createDataFrame([(i,) for i in (1, 3, 5, 7)], "doc_id long")).collect()
-    half = {r.doc_id: r.half for r in spark.range(8).selectExpr("id doc_id", "pmod(xxhash64(id, 1), 2) half").collect()}
-    size = len(names) + 1
-    for r in got:
-        n = [sum(half[i] != half[r.doc_id] and i % 2 == g for i in texts) for g in (0, 1)]
-        share = [(k + 1) / (k * len(names) + size) for k in n]
-        pair = [((k if r.doc_id % 2 == g else 0) + 8 * share[g]) / (k + 8) for g, k in enumerate(n)]
-        want = math.log(share[1] / share[0]) + (len(names) - 1) * math.log(pair[1] / pair[0])
-        assert r.score == pytest.approx(want / len(names), abs=1e-6)
+                                        spark.createDataFrame([(i,) for i in targets], "doc_id long")).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx({i: s for i, (_, s) in want.items()}, abs=1e-6)
