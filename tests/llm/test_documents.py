@@ -7,11 +7,11 @@ import collections
 import math
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketpulse.llm import (decontamination, language_scores, licences, near_duplicates, passage_quality, quality_rules,
                              sentencepiece_codec, substring_dedup, suffix_dedup, token_files)
@@ -152,6 +152,22 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line, r.licence) for r in got] == [(1, 2, "MIT")]
 
 
+def test_licences_across_lines_and_inside_paragraphs(spark):
+    # Invented documents around real licence wording.
+    texts, notices = dict(licences.TEXTS), dict(licences.NOTICES)
+    wrap = lambda t, mark="": "\n".join(mark + line for line in textwrap.wrap(t, 70))
+    rows = [(1, "Copyright 2020 Jane Doe. Released under the MIT License."),
+            (2, "intro\n\nCopyright (c) 2020 Jane Doe\n\n" + wrap(texts["MIT"])),
+            (3, wrap(texts["BSD-3-Clause"], "# ")), (4, wrap(texts["BSD-2-Clause"], " * ")),
+            (5, "code\n" + wrap(notices["GPL-3.0-or-later"], "// ")),
+            (6, "We like it. This project is licensed under the terms\nof the MIT license. Tell us more.\n\nLicensed under CC BY 4.0."),
+            (7, "The software of this campus is licensed to nobody.")]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in got) == [
+        (1, 1, "MIT"), (2, 5, "MIT"), (3, 1, "BSD-3-Clause"), (4, 1, "BSD-2-Clause"), (5, 2, "GPL-3.0-or-later"),
+        (6, 1, "MIT"), (6, 4, "CC-BY-4.0")]
+
+
 def test_token_ids_equal_the_sentencepiece_library(docs, rows):
     from sentencepiece import SentencePieceProcessor
     model = sentencepiece_codec.read_model()
