@@ -26,6 +26,12 @@ def part_count(spark: SparkSession) -> int:
     return 2 * shuffle_width(spark)
 
 
+def parts_for(docs: DataFrame, text: str, size: int) -> int:
+    """Parts of about ``size`` bytes of text; no fewer than ``part_count``."""
+    total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    return max(part_count(docs.sparkSession), -(-total // size))
+
+
 def share_of(n: int, *columns: str | Column) -> Column:
     """A number from 0 to n - 1 that depends on the row's values alone, so that
     a recomputed task deals its rows out as before."""

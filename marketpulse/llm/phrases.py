@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm import quotient_filters as Q
-from marketpulse.llm.frames import documents, shuffle_width, stored
+from marketpulse.llm.frames import documents, parts_for, stored
 from marketpulse.llm.language_scores import packed, unpacked
 from marketpulse.llm.words import hash_words, pieces
 
@@ -27,13 +28,12 @@ LEAST = 30             # occurrences of a phrase
 INSIDE = 80            # per cent of a phrase's occurrences within a longer one that make it part of that
 TOP = 2000             # phrases for each language
 UNKNOWN = "und"        # language of documents without one
-BLOCK = 32 << 20       # bytes of text
-BUCKET = 4 << 20       # words of text for each bucket
+BLOCK = 16 << 20       # bytes of text
+BUCKET = 16 << 20      # bytes of text for each bucket
 
 WORD, PAIR, TRIPLE, QUAD = 1, 2, 3, 4
-TEXTS = "codes binary, words array<string>, counts binary"
-ASKED = "bucket int, block long, codes binary, counts binary, words array<string>"
-TOLD = "block long, level int, keys binary, ids binary, counts binary, words array<string>"
+BLOCKS = "block long, text binary, bucket int, codes binary, counts binary, words string"
+TOLD = "block long, level int, keys binary, ids binary, counts binary, words string"
 FILTERS = "bucket int, block long, level int, start int, runs binary, remainders binary, counts binary"
 
 
@@ -42,15 +42,16 @@ def _table(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, schema.values())], list(schema))
 
 
+_BLOCKS = {"block": pa.int64(), "text": pa.binary(), "bucket": pa.int32(), "codes": pa.binary(), "counts": pa.binary(), "words": pa.string()}
 _TOLD = {"block": pa.int64(), "level": pa.int32(), "keys": pa.binary(), "ids": pa.binary(), "counts": pa.binary(),
-         "words": pa.list_(pa.string())}
+         "words": pa.string()}
 _FILTERS = {"bucket": pa.int32(), "block": pa.int64(), "level": pa.int32(), "start": pa.int32(), "runs": pa.binary(),
             "remainders": pa.binary(), "counts": pa.binary()}
 
 
 def numbered_words(texts: pa.Array, lang: str) -> tuple[np.ndarray, pa.Array]:
     """The number of each word, from 1, with 0 at the end of each piece of text,
-    and the words by number, each after its language and a tab."""
+    and the words by number, each after its language, in hex digits, and a tab."""
     texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     texts = pc.binary_join_element_wise(texts, *pa.array(["\n", ""], texts.type))
     texts = pc.replace_substring_regex(texts, r"[.,;:!?\n\x0b\x0c\r]", " \n ")
@@ -58,65 +59,57 @@ def numbered_words(texts: pa.Array, lang: str) -> tuple[np.ndarray, pa.Array]:
     words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
     numbers = words.indices.to_numpy() + 1
     numbers[numbers == pc.index(words.dictionary, "\n").as_py() + 1] = 0
-    return numbers, pc.binary_join_element_wise(pa.scalar(lang, texts.type), words.dictionary, pa.scalar("\t", texts.type))
+    known = words.dictionary.filter(pc.not_equal(words.dictionary, "\n"))
+    numbers[numbers > pc.index(words.dictionary, "\n").as_py()] -= 1
+    return numbers, pc.binary_join_element_wise(*pa.array([lang.encode().hex()], texts.type), known, *pa.array(["\t"], texts.type))
 
 
-def pack_block(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.RecordBatch:
-    """One row: the numbers of all words, frequent words first, which packs them
-    well, and the words with their counts."""
+def block_rows(block: int, parts: list[tuple[np.ndarray, pa.Array]], buckets: int) -> pa.RecordBatch:
+    """The numbers of all words, frequent words first, which packs them well, and
+    for each bucket the words that it owns, with their numbers and counts."""
     words = pa.concat_arrays([w for _, w in parts]).dictionary_encode()
     new = np.split(words.indices.to_numpy() + 1, np.cumsum([len(w) for _, w in parts])[:-1])
-    codes = np.concatenate([np.append(0, own)[numbers] for (numbers, _), own in zip(parts, new)])
-    counts = np.bincount(codes, minlength=len(words.dictionary) + 1)[1:]
-    order = np.argsort(-counts, kind="stable")
-    rank = np.zeros(len(order) + 1, np.uint32)
-    rank[order + 1] = np.arange(1, len(order) + 1)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([packed(rank[codes])], pa.binary()),
-         pa.array([words.dictionary.cast(pa.string()).take(pa.array(order))], pa.list_(pa.string())),
-         pa.array([packed(counts[order].astype(np.uint32))], pa.binary())], ["codes", "words", "counts"])
-
-
-def text_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """The words of all texts in blocks of about ``BLOCK`` bytes, stored once."""
+    codes = np.concatenate([np.append(np.int32(0), own)[numbers] for (numbers, _), own in zip(parts, new)])
+    counts = np.bincount(codes, minlength=len(words.dictionary) + 1).astype(np.uint32)
+    order = np.append(0, np.argsort(-counts[1:].astype(np.int64), kind="stable") + 1)
+    rank = np.zeros(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    bucket = (hash_words(words.dictionary.to_numpy(zero_copy_only=False)) % np.uint64(buckets)).astype(np.int64)
+    owned = np.argsort(bucket, kind="stable")
+    cuts = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
+    texts = pc.binary_join(pa.LargeListArray.from_arrays(cuts, words.dictionary.take(pa.array(owned))), pa.scalar("\n", words.dictionary.type))
+    rows = [(block, packed(rank[codes]), None, None, None, None)]
+    rows += [(block, None, b, packed(rank[owned[i:j] + 1]), packed(counts[owned[i:j] + 1]), text)
+             for b, (i, j, text) in enumerate(zip(cuts, cuts[1:], texts.to_pylist())) if j > i]
+    return _table(_BLOCKS, rows).to_batches()[0]
+
+
+def text_blocks(docs: DataFrame, text: str, lang: str, buckets: int) -> DataFrame:
+    """The words of all texts in blocks of about ``BLOCK`` bytes, stored once, with
+    what each block asks the buckets."""
     def cut(batches):
-        parts, size = [], 0
+        block, parts, size = TaskContext.get().partitionId() << 32, [], 0
         for piece in pieces(batches, "text"):
             for own in pc.unique(piece["lang"]).to_pylist():
                 parts.append(numbered_words(piece.filter(pc.equal(piece["lang"], own))["text"], own))
-            size += piece["text"].nbytes
+            size += pc.sum(pc.binary_length(piece["text"])).as_py() or 0
             if size >= BLOCK:
-                yield pack_block(parts)
-                parts, size = [], 0
+                yield block_rows(block, parts, buckets)
+                block, parts, size = block + 1, [], 0
         if parts:
-            yield pack_block(parts)
+            yield block_rows(block, parts, buckets)
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"))
-    # The ids are written with the blocks, so they stay when a later task is repeated.
-    return stored(rows.mapInArrow(cut, TEXTS).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return stored(rows.mapInArrow(cut, BLOCKS), "blocks")
 
 
 def frequent_words(blocks: DataFrame, buckets: int, least: int) -> DataFrame:
     """To each block the ids of its frequent words, and, without a block, all
     frequent words with ids and counts, and the number of words of each language."""
-    def ask(batches):
-        for batch in batches:
-            for block, words, counts in zip(batch["block"].to_pylist(), batch["words"], batch["counts"].to_pylist()):
-                words, counts = words.values, unpacked(counts, np.uint32)
-                bucket = hash_words(words.to_numpy(zero_copy_only=False)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
-                split = lambda x: pa.array([packed(np.ascontiguousarray(p)) for p in np.split(x, cuts[:-1])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(buckets), pa.int32()), pa.array([block] * buckets, pa.int64()),
-                     split((order + 1).astype(np.uint32)), split(counts[order]),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), words.take(pa.array(order)))],
-                    ["bucket", "block", "codes", "counts", "words"])
-
     def answer(asked: pa.Table) -> pa.Table:
         bucket = asked["bucket"][0].as_py()
-        words = pc.list_flatten(asked["words"]).combine_chunks()
-        coded = words.dictionary_encode()
+        coded = pc.list_flatten(pc.split_pattern(asked["words"].combine_chunks(), "\n")).dictionary_encode()
         at = coded.indices.to_numpy()
         counts = np.bincount(at, np.concatenate([unpacked(c, np.uint32) for c in asked["counts"].to_pylist()]),
                              len(coded.dictionary)).astype(np.int64)
@@ -126,13 +119,14 @@ def frequent_words(blocks: DataFrame, buckets: int, least: int) -> DataFrame:
         codes = [unpacked(c, np.uint32) for c in asked["codes"].to_pylist()]
         rows = [(block, WORD, packed(own[i > 0]), packed(i[i > 0].astype(np.uint32)), None, None)
                 for block, own, i in zip(asked["block"].to_pylist(), codes, np.split(ids[at], np.cumsum([len(c) for c in codes])[:-1]))]
-        rows.append((None, WORD, None, packed(ids[often]), packed(counts[often]), coded.dictionary.filter(pa.array(often)).to_pylist()))
-        langs = pc.replace_substring_regex(coded.dictionary, r"\t[^\t]*$", "").dictionary_encode()
+        rows.append((None, WORD, None, packed(ids[often]), packed(counts[often]), "\n".join(coded.dictionary.filter(pa.array(often)).to_pylist())))
+        langs = pc.replace_substring_regex(coded.dictionary, r"\t.*", "").dictionary_encode()
         totals = np.bincount(langs.indices.to_numpy(), counts, len(langs.dictionary)).astype(np.int64)
-        rows.append((None, 0, None, packed(totals * 0), packed(totals), langs.dictionary.to_pylist()))
+        rows.append((None, 0, None, packed(totals * 0), packed(totals), "\n".join(langs.dictionary.to_pylist())))
         return _table(_TOLD, rows)
 
-    return stored(blocks.select("block", "words", "counts").mapInArrow(ask, ASKED).groupBy("bucket").applyInArrow(answer, TOLD), "words")
+    asked = blocks.filter("bucket is not null").select("bucket", "block", "codes", "counts", "words")
+    return stored(asked.groupBy("bucket").applyInArrow(answer, TOLD), "words")
 
 
 def check_ids(ids: np.ndarray) -> None:
@@ -142,7 +136,7 @@ def check_ids(ids: np.ndarray) -> None:
 
 def word_ids(block: pa.Table, told: pa.Table) -> np.ndarray:
     """The id of each word of a block; 0 for rare ones and between pieces of text."""
-    codes = unpacked(block["codes"][0].as_py(), np.uint32)
+    codes = unpacked(block["text"][0].as_py(), np.uint32)
     ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
     for level, keys, own in zip(*(told[c].to_pylist() for c in ("level", "keys", "ids"))):
         if level == WORD:
@@ -185,7 +179,7 @@ def frequent_pairs(blocks: DataFrame, words: DataFrame, buckets: int, least: int
         return _table(_TOLD, rows)
 
     own = words.filter("block is not null").select("block", "level", "keys", "ids")
-    asked = blocks.select("block", "codes").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
+    asked = blocks.filter("text is not null").select("block", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
     return stored(asked.groupBy("bucket").applyInArrow(answer, TOLD), "pairs")
 
 
@@ -221,7 +215,7 @@ def frequent_longer(blocks: DataFrame, words: DataFrame, pairs: DataFrame, bucke
                                packed(counts[often]), None)])
 
     own = words.unionByName(pairs).filter("block is not null").select("block", "level", "keys", "ids")
-    asked = blocks.select("block", "codes").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
+    asked = blocks.filter("text is not null").select("block", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
     return asked.groupBy("bucket").applyInArrow(answer, TOLD)
 
 
@@ -236,7 +230,7 @@ def unpack_rows(found: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), level, np.int32)), pa.array(ids), pa.array(counts),
                      pa.array((keys >> np.uint64(32)).astype(np.int64)), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)),
-                     pa.array(words or [None] * len(ids), pa.string())], ["level", "id", "f", "first", "second", "word"])
+                     pa.array(words.split("\n") if words else [None] * len(ids), pa.string())], ["level", "id", "f", "first", "second", "word"])
 
     return (found.filter("block is null").select("level", "keys", "ids", "counts", "words")
             .mapInArrow(run, "level int, id long, f long, first long, second long, word string"))
@@ -251,16 +245,16 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     their words are separated by blanks or tabs. Null texts are empty, and a
     null language counts as ``und``.
     """
-    blocks = text_blocks(docs, text, lang)
-    size = blocks.agg(F.sum(F.length("codes")) / 4).first()[0] or 0
-    buckets = int(min(max(size // BUCKET, shuffle_width(docs.sparkSession)), Q.SLOTS))
+    buckets = min(parts_for(docs, text, BUCKET), Q.SLOTS)
+    blocks = text_blocks(docs, text, lang, buckets)
     words = frequent_words(blocks, buckets, least)
     pairs = frequent_pairs(blocks, words, buckets, least)
     longer = stored(unpack_rows(frequent_longer(blocks, words, pairs, buckets, least)), "longer")
     rows = unpack_rows(words)
-    totals = rows.filter("level = 0").groupBy(F.col("word").alias("lang")).agg(F.sum("f").alias("n")).filter("n > 0")
+    name = lambda hex: F.decode(F.unhex(hex), "utf-8").alias("lang")
+    totals = rows.filter("level = 0").groupBy(name("word")).agg(F.sum("f").alias("n"))
     known = stored(rows.filter(F.col("level") == WORD).select(
-        "level", "id", "f", F.regexp_replace("word", r"\t[^\t]*\z", "").alias("lang"), F.substring_index("word", "\t", -1).alias("phrase")), "known")
+        "level", "id", "f", name(F.substring_index("word", "\t", 1)), F.substring_index("word", "\t", -1).alias("phrase")), "known")
 
     def joined(rows: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
         first = first.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("_head"))
