@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -117,10 +118,17 @@ class Codec(dict):
         return [self.bytes[b] for b in char.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
 
     def encode(self, text: str) -> list[int]:
-        """The best chain of pieces through ``text``, which has its blanks marked."""
-        if not self.known.issuperset(text):
-            odd = next(k for k, c in enumerate(text) if c not in self.known)
-            return self.encode(text[:odd]) + self._spell(text[odd]) + (self.encode(text[odd + 1:]) if odd + 1 < len(text) else [])
+        """The token ids of ``text``, which has its blanks marked. Characters that no
+        piece holds are spelt out."""
+        if self.known.issuperset(text):
+            return self._chain(text)
+        out = []
+        for known, run in groupby(text, self.known.__contains__):
+            out += self._chain("".join(run)) if known else [i for char in run for i in self._spell(char)]
+        return out
+
+    def _chain(self, text: str) -> list[int]:
+        """The best chain of pieces through a text of known characters."""
         best = [None] * (len(text) + 1)  # score, last piece, where it starts
         best[0] = 0.0, -1, 0
         for last, (size, piece) in self.automaton.iter(text):
