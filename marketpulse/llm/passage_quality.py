@@ -62,7 +62,8 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spread = lambda b, width: np.bincount(passage * width + b[codes], minlength=count * width).reshape(count, width).astype(np.float32) / share
     again = np.sort(passage.astype(np.int64) << 32 | codes.astype(np.int64))
     repeated = np.bincount(again[1:][again[1:] == again[:-1]] >> 32, minlength=count) if len(again) else np.zeros(count)
-    next_same = np.bincount(passage[1:][codes[1:] == codes[:-1]], minlength=count) if len(codes) else np.zeros(count)
+    same = (codes[1:] == codes[:-1]) & (passage[1:] == passage[:-1])
+    next_same = np.bincount(passage[1:][same], minlength=count) if len(codes) else np.zeros(count)
     plain = np.stack([repeated / share[:, 0], next_same / share[:, 0], size / PASSAGE, np.ones(count)], 1)
     return np.concatenate([np.sqrt(spread(bins, WORD_BINS)), np.sqrt(spread(shapes, SHAPE_BINS)), plain], 1).astype(np.float32), bounds
 
