@@ -129,11 +129,19 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES +
                     (-start).alias("start"), end.alias("end"), t.licence.alias("licence"))))
 
         def tried(hits: Column) -> Column:
-            ends = lambda start, k: F.filter(F.slice(hits, k + enough, F.ceil(t["length"] * high).cast("int")),
-                                             lambda end: end - start < t["length"] * high)
-            return F.flatten(F.transform(hits, lambda start, k: F.transform(ends(start, k), lambda end: compare(start, end))))
-
-        hits = F.filter(F.transform(grams, lambda g, i: F.when(F.array_contains(t.grams, g), i)), lambda i: i.isNotNull())
+            """The best run from each hit that doesn't carry on from the one before.
+            The number of hits up to each end tells how close that run is."""
+            first = F.filter(F.transform(hits, lambda hit, k: F.struct(hit.at.alias("at"), k.alias("k"), let(
+                F.get(hits, k - 1), lambda last: last.isNull() | (last["at"] < hit["at"] - 1) | (last["place"] >= hit["place"])).alias("new"))),
+                lambda hit: hit.new)
+            close = lambda start: F.array_max(F.transform(
+                F.slice(hits, start.k + enough, F.ceil(t["length"] * high).cast("int")), lambda end, more: F.struct(
+                    (F.least(more + enough, t["length"]) / (end["at"] - start["at"] + 1 + t["length"])).alias("near"), end["at"].alias("end"))))
+            return F.transform(F.filter(F.transform(first, lambda start: F.struct(start["at"].alias("start"), close(start).alias("best"))),
+                                        lambda run: 2 * run.best.near >= low), lambda run: compare(run.start, run.best.end))
+
+        hits = F.filter(F.transform(grams, lambda g, i: F.struct(i.alias("at"), F.array_position(t.grams, g).alias("place"))),
+                        lambda hit: hit.place > 0)
         return F.filter(let(hits, tried), lambda r: r.dice >= least)
 
     def apart(found: Column) -> Column:
