@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marketpulse.session import new_run_dir
 
 
+PART = 64 << 20  # bytes of text that one task handles at once
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table(spark, sf_dir, "documents")
 

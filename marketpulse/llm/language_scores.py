@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.frames import documents, part_count, table
+from marketpulse.llm.frames import PART, documents, parts_for, table
 from marketpulse.llm.words import BASE, Words, mix, pieces, split_words
 
 SMOOTHING = 8.0        # weight of the unigram estimate, in words
@@ -88,7 +88,7 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
     A text without words scores 0. Rows that share an id get the score of their
     texts together; rows without an id aren't part of the target.
     """
-    buckets = part_count(docs.sparkSession)
+    buckets = parts_for(docs, text, PART)
     part = lambda *of: F.pmod(F.xxhash64(*of, F.lit(1)), F.lit(buckets)).cast("int").alias("part")
     own = docs.select(F.col(id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     ids = targets.select(F.col(id).cast(docs.schema[id].dataType).alias("doc_id")).filter("doc_id is not null").distinct()

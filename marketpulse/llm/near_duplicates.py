@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.frames import documents, share_of, shuffle_width, stored
+from marketpulse.llm.frames import documents, free_name, share_of, shuffle_width, stored
 from marketpulse.llm.graphs import components
 from marketpulse.llm.words import mix, pieces, rolling_hash, split_words, window_starts
 from marketpulse.session import materialize
@@ -227,8 +227,9 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of their group."""
-    gone = stored(near_duplicate_groups(docs, id, text).filter(~F.col("kept")).select(F.col("row_key").alias("_gone")).distinct(), "copies")
-    return docs.join(gone, F.xxhash64(docs[id], docs[text]) == F.col("_gone"), "left_anti")
+    key = free_name(docs, "row_key")
+    gone = stored(near_duplicate_groups(docs, id, text).filter(~F.col("kept")).select(F.col("row_key").alias(key)).distinct(), "copies")
+    return docs.join(gone, F.xxhash64(docs[id], docs[text]) == F.col(key), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -97,9 +97,10 @@ def host_verdicts(judged: DataFrame, host: str) -> DataFrame:
 def with_verdicts(judged: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
     """``judged`` with ``kept``: neither the document nor its host failed. A
     document without a host is judged by itself."""
-    failed = verdicts.filter("host_failed").select(F.col("host").alias("_failed_host"))
-    return (judged.drop("kept").join(failed, F.col(host) == F.col("_failed_host"), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("_failed_host").isNull()).drop("_failed_host"))
+    name = free_name(judged, "failed_host")
+    failed = verdicts.filter("host_failed").select(F.col("host").alias(name))
+    return (judged.drop("kept").join(failed, F.col(host) == F.col(name), "left")
+            .withColumn("kept", ~F.col("base_failed") & F.col(name).isNull()).drop(name))
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketpulse.llm.frames import part_count
 from marketpulse.llm.words import pieces
 
 ONCE, KNOWN, ANSWER = 0, 1, 2
@@ -53,7 +52,7 @@ def repeated_hashes(docs: DataFrame, text: str, part: str, parts: int,
 
     ``hashes_of`` gets texts and returns hashes with the row number of each.
     """
-    buckets = part_count(docs.sparkSession)
+    buckets = parts
 
     def ask(batches):
         for piece in pieces(batches, text):

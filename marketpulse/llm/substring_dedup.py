@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketpulse.llm.frames import documents, free_name, part_count, share_of, without
+from marketpulse.llm.frames import PART, documents, free_name, parts_for, share_of, without
 from marketpulse.llm.recurrence import is_in, repeated_hashes, unpacked
 from marketpulse.llm.words import covered, pieces, rolling_hash, split_words, window_starts
 
@@ -34,7 +34,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, text: str = "text") -> Data
     """
     docs = without(docs, *({"kept_text", "n_words", "n_removed"} - {text}))
     part = free_name(docs, "part")
-    parts = part_count(docs.sparkSession)
+    parts = parts_for(docs, text, PART)
     dealt = docs.withColumn(part, share_of(parts, *[c for c, t in docs.dtypes if t in ("bigint", "int", "string")]))
 
     def hashes_of(texts):
@@ -71,10 +71,12 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, text: str = "text") -> Data
 
 def without_repeats(docs: DataFrame, width: int = WIDTH, text: str = "text") -> DataFrame:
     """``docs`` with repeated word sequences cut from their texts; other texts
-    stay as they are, white space included."""
-    cut = cut_repeats(docs, width, text)
-    kept = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text))
-    return cut.withColumn(text, kept).select(docs.columns)
+    stay as they are, white space included, and so do all other columns."""
+    aside = {name: free_name(docs, name) for name in docs.columns if name in ("kept_text", "n_words", "n_removed")}
+    body = aside.get(text, text)
+    cut = cut_repeats(docs.withColumnsRenamed(aside), width, body)
+    kept = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(body))
+    return cut.select(*[(kept if c == text else F.col(aside.get(c, c))).alias(c) for c in docs.columns])
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.frames import documents, part_count, share_of
+from marketpulse.llm.frames import PART, documents, parts_for, share_of
 from marketpulse.llm.recurrence import is_in, repeated_hashes, unpacked
 from marketpulse.llm.words import Words, mix, pieces, rolling_hash, split_words, window_starts
 
@@ -88,7 +88,7 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Null, empty and shorter texts have none. Repeated rows share all they have;
     the passages of rows with one id are reported together.
     """
-    parts = part_count(docs.sparkSession)
+    parts = parts_for(docs, text, PART)
     dealt = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), share_of(parts, id, text).alias("part"))
     names = ["task", "doc_id", "at", "far", "near", "context"]
 
