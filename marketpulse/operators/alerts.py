@@ -3,34 +3,53 @@
 A device alerts in a window when at least ``min_users`` distinct accounts
 took coupons there and nobody clicked an item. Windows are ``[s, s + 5 min)``
 on event time for every ``s`` that is a multiple of 5 s, so each action lies in
-60 windows.
+60 windows. Actions are never copied into all of them:
 
-Instead of copying every action into its 60 windows, actions are first folded
-into 5-second panes per device (one partial aggregate each); only panes are
-fanned out to windows and merged. A busy device therefore costs one row per
-pane, however many events it sends in it.
+- Behaviour in every window: actions are folded into 5-second panes, and panes
+  into running totals from both ends of each five-minute block. A window covers
+  the end of one block and the start of the next, so it merges two totals.
+- Alerts: an account's coupons, and each click, cover a range of window starts.
+  Running counts over the ends of these ranges tell where a device alerts, and
+  details are collected only for the windows that are stored.
+
+Both deal a device's actions out by chunks of time, so a busy device is spread
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PANE_MS = 5_000
 WINDOW_MS = 300_000
-PANES_PER_WINDOW = WINDOW_MS // PANE_MS
+PANES = WINDOW_MS // PANE_MS       # in a window, and in a block
+BLOCKS = 24                        # in a chunk: two hours
+CHUNK = BLOCKS * PANES
 
 
 def _is(evid: str):
     return F.col("evid").eqNullSafe(F.lit(evid))
 
 
+def _pane(ts: str | Column = "ts") -> Column:
+    return F.floor((F.col(ts) if isinstance(ts, str) else ts) / F.lit(PANE_MS)).cast("bigint")
+
+
+def by_time_chunk(rows: DataFrame) -> DataFrame:
+    """``rows`` (mid, pane) with the ``chunk`` whose windows they lie in, dealt
+    out by device and chunk. Only panes of a chunk's first block are copied: they
+    also lie in windows that start in the chunk before."""
+    chunk = F.floor(F.col("pane") / F.lit(CHUNK)).cast("bigint")
+    both = F.when(F.pmod("pane", F.lit(CHUNK)) < PANES, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
+    return rows.withColumn("chunk", F.explode(both)).repartition("mid", "chunk")
+
+
 def device_panes(actions: DataFrame) -> DataFrame:
-    """Per device and 5-second pane: coupon users and items, the event ids in
-    (ts, seq) order and whether an item was clicked."""
-    pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(PANE_MS))
-    return (actions.select("mid", "uid", "evid", "itemid", "ts", "seq", pane.alias("pane"))
-            .groupBy("mid", "pane")
+    """Per device, chunk and 5-second pane: coupon users and items, the event
+    ids in (ts, seq) order and whether an item was clicked."""
+    dealt = by_time_chunk(actions.select("mid", "uid", "evid", "itemid", "ts", "seq", _pane().alias("pane")))
+    return (dealt.groupBy("mid", "chunk", "pane")
             .agg(F.collect_set(F.when(_is("coupon"), F.col("uid"))).alias("uids"),
                  F.collect_set(F.when(_is("coupon"), F.col("itemid"))).alias("item_ids"),
                  F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(),
@@ -39,107 +58,116 @@ def device_panes(actions: DataFrame) -> DataFrame:
                  F.coalesce(F.bool_or(_is("clickItem")), F.lit(False)).alias("clicked")))
 
 
-def _fan_out(panes: DataFrame, cols: list[str]) -> DataFrame:
-    """Each pane once for every window containing it, with ``start_ms``."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(PANES_PER_WINDOW - 1)))
-    return (panes.select(*cols, k.alias("_k"))
-            .withColumn("start_ms", F.col("pane") - F.col("_k") * F.lit(PANE_MS)).drop("_k"))
-
-
-def _merge_windows(fanned: DataFrame) -> DataFrame:
-    """Fold fanned-out panes into one row per (device, window)."""
-    merged = fanned.groupBy("mid", "start_ms").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.array_sort(F.collect_list(F.struct("pane", "evs"))).alias("_panes"),
-        F.bool_or("clicked").alias("clicked"))
-    # Panes cover disjoint time ranges, so their time-ordered event lists,
-    # concatenated in pane order, are the window's events in (ts, seq) order.
-    events = F.flatten(F.col("_panes")["evs"])
-    return merged.select(
-        "mid",
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
-        "uids", "item_ids", events.alias("events"), "clicked")
-
-
-def by_device(panes: DataFrame) -> DataFrame:
-    """Panes hash-partitioned by device. The window merge groups by (device,
-    window start), which this partitioning already satisfies, so the 60-fold
-    fan-out is merged where it is made instead of being shuffled. A device has
-    at most one pane per 5 seconds of its time span, so a busy device's
-    partition is bounded by time, not by how many events it sends. Used where
-    a filter removes most fanned-out rows before the merge."""
-    return panes.repartition("mid")
+def _total(panes: Column) -> Column:
+    """Several panes, in order, as one."""
+    return F.struct(F.array_distinct(F.flatten(panes["uids"])).alias("uids"),
+                    F.array_distinct(F.flatten(panes["item_ids"])).alias("item_ids"),
+                    F.flatten(panes["evs"]).alias("evs"), F.array_contains(panes["clicked"], True).alias("clicked"))
 
 
 def device_window_behaviour(actions: DataFrame) -> DataFrame:
-    """One row per (device, window) holding at least one action.
-
-    Every fanned-out pane survives here, so the merge shuffles them by
-    (device, window start), which spreads a busy device over all tasks."""
-    panes = device_panes(actions)
-    return _merge_windows(_fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]))
-
-
-def abusive_devices(actions: DataFrame, min_users: int = 3) -> DataFrame:
-    """Devices with at least ``min_users`` distinct coupon accounts overall:
-    the only ones that can alert in any window."""
-    return (actions.where(_is("coupon") & F.col("uid").isNotNull())
-            .groupBy("mid").agg(F.count_distinct("uid").alias("_n"))
-            .where(F.col("_n") >= min_users).select("mid"))
-
-
-def crowded_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
-    """``(mid, start_ms)`` of windows with at least ``min_users`` distinct
-    coupon accounts, found from (device, pane, account) triples alone: panes
-    without coupons are never fanned out, and the distinct count is two plain
-    hash aggregates."""
-    pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(PANE_MS))
-    accounts = (actions.where(_is("coupon") & F.col("uid").isNotNull())
-                .select("mid", pane.alias("pane"), "uid").distinct())
-    return (_fan_out(accounts, ["mid", "pane", "uid"])
-            .select("mid", "start_ms", "uid").distinct()
-            .groupBy("mid", "start_ms").count()
-            .where(F.col("count") >= min_users).select("mid", "start_ms"))
+    """One row per (device, window) holding at least one action."""
+    block = F.floor(F.col("pane") / F.lit(PANES)).cast("bigint")
+    panes = device_panes(actions).withColumn("block", block).withColumn("own", F.struct("uids", "item_ids", "evs", "clicked"))
+    up = Window.partitionBy("mid", "chunk", "block").orderBy("pane")
+    down = Window.partitionBy("mid", "chunk", "block").orderBy(F.col("pane").desc())
+    start = F.col("block") * PANES
+    totals = panes.select(
+        "mid", "chunk", "pane", "block",
+        F.collect_list("own").over(up).alias("upto"), F.collect_list("own").over(down).alias("since"),
+        # Starts of the windows that begin between the pane before and this one.
+        F.greatest(start, F.coalesce(F.lag("pane").over(up) + 1, start)).alias("first"),
+        # Of those that end between this pane and the next.
+        F.least(start + PANES - 1, F.coalesce(F.lead("pane").over(up), start + PANES - 1)).alias("next"))
+    starts = lambda low, high: F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
+    inside = F.floor(F.col("block") / F.lit(BLOCKS)) == F.col("chunk")
+    follows = (F.col("block") > F.col("chunk") * BLOCKS)  # a window of this chunk ends in the block
+    sides = (totals.select("mid", "chunk", "pane", "first", "next", inside.alias("inside"), follows.alias("follows"),
+                           _total(F.col("upto")).alias("upto"), _total(F.reverse("since")).alias("since"))
+             .withColumn("sides", F.array(
+                 F.struct(F.when(F.col("inside"), starts(F.col("first"), F.col("pane"))).alias("starts"), F.col("since").alias("early"),
+                          F.lit(None).cast("struct<uids:array<string>,item_ids:array<string>,evs:array<string>,clicked:boolean>").alias("late")),
+                 F.struct(F.when(F.col("follows"), starts(F.col("pane") - PANES + 1, F.col("next") - PANES)).alias("starts"),
+                          F.lit(None).cast("struct<uids:array<string>,item_ids:array<string>,evs:array<string>,clicked:boolean>").alias("early"),
+                          F.col("upto").alias("late"))))
+             .select("mid", "chunk", F.explode("sides").alias("side"))
+             .select("mid", "chunk", F.explode("side.starts").alias("start"), "side.early", "side.late"))
+    both = sides.groupBy("mid", "chunk", "start").agg(F.first("early", True).alias("early"), F.first("late", True).alias("late"))
+    joined = lambda name: F.concat(*(F.coalesce(f"{side}.{name}", F.array().cast("array<string>")) for side in ("early", "late")))
+    begin = F.col("start") * PANE_MS
+    return both.select(
+        "mid", F.timestamp_millis(begin).alias("window_start"), F.timestamp_millis(begin + WINDOW_MS).alias("window_end"),
+        F.array_sort(F.array_distinct(joined("uids"))).alias("uids"), F.array_sort(F.array_distinct(joined("item_ids"))).alias("item_ids"),
+        joined("evs").alias("events"),
+        (F.coalesce("early.clicked", F.lit(False)) | F.coalesce("late.clicked", F.lit(False))).alias("clicked"))
+
+
+def alert_ranges(actions: DataFrame, min_users: int = 3) -> DataFrame:
+    """(mid, first, last): ranges of window starts, in panes, in which a device
+    alerts. Only changes are sorted: two for each pane in which an account took
+    coupons or somebody clicked, however many windows lie between."""
+    coupon = _is("coupon") & F.col("uid").isNotNull()
+    seen = by_time_chunk(actions.where(coupon | _is("clickItem"))
+                         .select("mid", F.when(coupon, F.col("uid")).alias("uid"), _pane().alias("pane"))).distinct()
+    low, high = F.col("chunk") * CHUNK, F.col("chunk") * CHUNK + CHUNK
+    before = F.lag("pane").over(Window.partitionBy("mid", "chunk", "uid").orderBy("pane"))
+    # Starts at which this pane is the account's first in the window, up to the chunk's end.
+    begin = F.greatest(F.col("pane") - PANES + 1, before + 1, low)
+    end = F.least(F.col("pane") + 1, high)
+    edge = lambda at, by: F.struct(at.alias("first"), F.when(F.col("uid").isNotNull(), by).otherwise(0).alias("users"),
+                                   F.when(F.col("uid").isNull(), by).otherwise(0).alias("clicks"))
+    edges = (seen.select("mid", "chunk", "uid", begin.alias("begin"), end.alias("end")).where("begin < end")
+             .select("mid", "chunk", F.explode(F.array(edge(F.col("begin"), F.lit(1)), edge(F.col("end"), F.lit(-1)))).alias("edge"))
+             .groupBy("mid", "chunk", "edge.first").agg(F.sum("edge.users").alias("users"), F.sum("edge.clicks").alias("clicks")))
+    order = Window.partitionBy("mid", "chunk").orderBy("first")
+    return (edges.select("mid", "first", (F.lead("first").over(order) - 1).alias("last"),
+                         F.sum("users").over(order).alias("users"), F.sum("clicks").over(order).alias("clicks"))
+            .where((F.col("users") >= min_users) & (F.col("clicks") == 0)).select("mid", "first", "last"))
 
 
 def coupon_alert_windows(actions: DataFrame, min_users: int = 3) -> DataFrame:
-    """Windows in which a device shows coupon abuse.
-
-    Three narrowing steps keep the work proportional to suspicious activity:
-    devices with fewer than ``min_users`` coupon accounts overall are dropped;
-    candidate windows are found from coupon accounts only; full window details
-    (items, event list, clicks) are merged only for the candidates. The
-    candidate filter sits before the merge's shuffle, so adaptive execution
-    can broadcast a small candidate set and filter the fanned-out panes in
-    place.
-    """
-    narrowed = actions.join(abusive_devices(actions, min_users), "mid", "left_semi")
-    candidates = crowded_windows(narrowed, min_users)
-    panes = by_device(device_panes(narrowed))
-    fanned = _fan_out(panes, ["mid", "pane", "uids", "item_ids", "evs", "clicked"]).join(
-        candidates, ["mid", "start_ms"], "left_semi")
-    windows = _merge_windows(fanned)
-    return (windows.where((F.size("uids") >= min_users) & ~F.col("clicked"))
+    """Windows in which a device shows coupon abuse. Behaviour is worked out only
+    for the five-minute blocks that such windows touch."""
+    block = lambda pane: F.floor(pane / F.lit(PANES)).cast("bigint")
+    ranges = alert_ranges(actions, min_users)
+    touched = ranges.select("mid", F.explode(F.sequence(block(F.col("first")), block(F.col("last")) + 1)).alias("_block")).distinct()
+    near = actions.withColumn("_block", block(_pane())).join(touched, ["mid", "_block"], "left_semi")
+    alerting = ranges.select("mid", F.explode(F.sequence("first", "last")).alias("_start"))
+    return (device_window_behaviour(near).withColumn("_start", F.floor(F.unix_millis("window_start") / F.lit(PANE_MS)).cast("bigint"))
+            .join(alerting, ["mid", "_start"], "left_semi")
             .select("mid", "window_end",
                     (F.unix_millis("window_end") - 1).alias("ts"),
                     "uids", "item_ids", "events"))
 
 
-def alert_throttle(alert_windows: DataFrame) -> DataFrame:
-    """At most one alert per device and minute: the latest window of the minute."""
-    minute = F.floor(F.col("ts") / F.lit(60_000)).cast("bigint")
-    latest = Window.partitionBy("mid", "minute").orderBy(F.col("window_end").desc())
-    return (alert_windows.withColumn("minute", minute)
-            .withColumn("_rn", F.row_number().over(latest))
-            .where(F.col("_rn") == 1)
-            .select("mid", "minute", "ts", "uids", "item_ids", "events"))
+def stored_windows(ranges: DataFrame) -> DataFrame:
+    """(mid, minute, start): the latest alerting window of each device and minute."""
+    step = 60_000 // PANE_MS
+    # A minute's last window starts on a full minute, unless the range ends before.
+    full = F.ceil(F.col("first") / F.lit(step)) * step
+    starts = F.concat(F.array("last"), F.when(full <= F.col("last"), F.sequence(full, F.col("last"), F.lit(step).cast("bigint")))
+                      .otherwise(F.array().cast("array<bigint>")))
+    start = F.col("start") * PANE_MS
+    return (ranges.select("mid", F.explode(starts).alias("start"))
+            .groupBy("mid", F.floor((start + WINDOW_MS - 1) / F.lit(60_000)).cast("bigint").alias("minute"))
+            .agg(F.max("start").alias("start")))
 
 
 def coupon_alerts(actions: DataFrame, min_users: int = 3) -> DataFrame:
-    """Stored coupon-abuse alerts."""
-    return alert_throttle(coupon_alert_windows(actions, min_users))
+    """Stored coupon-abuse alerts: at most one per device and minute, the latest
+    window of the minute. An action meets the few stored windows that hold it."""
+    block = F.floor(F.col("ts") / F.lit(WINDOW_MS)).cast("bigint")
+    begin = F.col("start") * PANE_MS
+    first = F.floor(begin / F.lit(WINDOW_MS)).cast("bigint")
+    windows = stored_windows(alert_ranges(actions, min_users)).select(
+        "mid", "minute", begin.alias("begin"), F.explode(F.array(first, first + 1)).alias("_block"))
+    held = (actions.select("mid", "uid", "evid", "itemid", "ts", "seq", block.alias("_block")).join(windows, ["mid", "_block"])
+            .where((F.col("ts") >= F.col("begin")) & (F.col("ts") < F.col("begin") + WINDOW_MS)))
+    coupon = lambda name: F.array_sort(F.collect_set(F.when(_is("coupon"), F.col(name))))
+    return held.groupBy("mid", "minute", "begin").agg(
+        coupon("uid").alias("uids"), coupon("itemid").alias("item_ids"),
+        F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))))["evid"].alias("events"),
+    ).select("mid", "minute", (F.col("begin") + WINDOW_MS - 1).alias("ts"), "uids", "item_ids", "events")
 
 
 def alert_devices_daily(stored_alerts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ estimate accuracy, and totals that agree."""
 import pytest
 from pyspark.sql import functions as F
 
+from marketpulse.operators import alerts
 from marketpulse.plans import activity as PA
 from marketpulse.plans import actions as PX
 from marketpulse.plans import commerce as PC
@@ -85,3 +86,18 @@ def test_running_max_never_falls(spark, sf):
     for r in rows:
         assert r.max_vc >= last.get(r.id, r.max_vc)
         last[r.id] = r.max_vc
+
+
+def test_windows_are_made_after_the_last_shuffle(spark, sf):
+    """Panes are dealt out once; only then do they become windows."""
+    above = plan_text(PX.device_window_behaviour(spark, sf)).split("Exchange")[0]
+    assert "Generate explode(side" in above
+    below = plan_text(PX.device_window_behaviour(spark, sf)).split("Exchange", 1)[1]
+    assert "sequence(" not in below
+
+
+def test_busy_devices_are_dealt_out_by_time_with_few_copies(spark, sf):
+    actions = PX.actions(spark, sf).select("mid", alerts._pane().alias("pane"))
+    dealt = alerts.by_time_chunk(actions)
+    assert dealt.count() < 1.1 * actions.count()
+    assert dealt.where("mid = 'mid_7'").select("chunk").distinct().count() > 20
