@@ -7,12 +7,15 @@ folder (``spark.checkpoint.dir``), and returns the job's result table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.operators import activity as A
 from marketpulse.plans import defaults as D
 from marketpulse.session import new_run_dir
+from marketpulse.sinks import keyed_table
 from marketpulse.sources.tables import read_stream, read_table, table_path
 from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, document_jobs, text_jobs
 from marketpulse.streaming.runner import run_to_end
@@ -75,14 +78,12 @@ def gmv_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sale_detail_job(spark: SparkSession, base_dir: str, as_of: str = D.AS_OF) -> DataFrame:
-    users_out = new_run_dir(spark, "sale_detail_users")
-    run_to_end(changelog_jobs.user_dimension_job(
-        spark, _stream(spark, base_dir, "binlog_entries"), users_out))
-    out = new_run_dir(spark, "sale_detail_job")
-    run_to_end(changelog_jobs.sale_detail_job(
-        spark, _stream(spark, base_dir, "binlog_entries"), _stream(spark, base_dir, "binlog_entries"),
-        users_out, out, as_of))
-    return changelog_jobs.sale_table(spark, out)
+    """Pair orders and lines while another job keeps the users; both at once."""
+    out, users_out = new_run_dir(spark, "sale_detail_job"), new_run_dir(spark, "sale_detail_users")
+    entries = lambda: _stream(spark, base_dir, "binlog_entries")
+    run_to_end(*changelog_jobs.sale_detail_job(spark, entries(), entries(), out),
+               changelog_jobs.user_dimension_job(spark, entries(), users_out))
+    return changelog_jobs.sale_table(spark, out, users_out, as_of)
 
 
 def batch_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,10 +145,12 @@ def document_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, devices_dir: str, orders_dir: str, day) -> DataFrame:
     """Active devices and order amount of ``day`` and the day before, by hour and
     in total, from the hourly tables that the two jobs keep. Reads only the
-    partitions of these two days."""
-    devices = activity_jobs.dau_hourly_table(spark, devices_dir).select(
+    folders of these two days."""
+    last = dt.date.fromisoformat(str(day))
+    days = [last - dt.timedelta(1), last]
+    devices = activity_jobs.dau_hourly_table(spark, devices_dir, days).select(
         F.lit("dau").alias("metric"), F.col("log_date").alias("day"), "hour", F.col("dau").cast("decimal(28,2)").alias("value"))
-    amounts = changelog_jobs.gmv_hourly_table(spark, orders_dir).select(
+    amounts = changelog_jobs.gmv_hourly_table(spark, orders_dir, days).select(
         F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"), "hour", F.col("amount").alias("value"))
     return A.dashboard_report(devices.unionByName(amounts), ["dau", "order_amount"], day)
 
@@ -158,3 +161,18 @@ def dashboard_report_job(spark: SparkSession, base_dir: str, day: str = D.REPORT
     run_to_end(activity_jobs.dau_job(spark, _stream(spark, base_dir, "launch_log"), devices, hourly=True),
                changelog_jobs.gmv_order_job(spark, _stream(spark, base_dir, "binlog_entries"), orders, hourly=True))
     return dashboard_report(spark, devices, orders, day)
+
+
+def merge_finished_days(spark: SparkSession, devices_dir: str, orders_dir: str, before: str) -> DataFrame:
+    """Merge the files of all days before ``before`` in the tables of active
+    devices and of orders; returns (table_name, day, rows, files) of these days."""
+    activity_jobs.merge_dau(spark, devices_dir, before)
+    changelog_jobs.merge_orders(spark, orders_dir, before)
+    reports = []
+    for name, path, day, table in (("dau", f"{devices_dir}/dau", "log_date", activity_jobs.dau_table(spark, devices_dir)),
+                                   ("order_info", f"{orders_dir}/orders", "create_date", changelog_jobs.order_table(spark, orders_dir))):
+        keyed_table.remove_replaced(spark, path)
+        rows = table.where(F.col(day) < F.lit(before).cast("date")).groupBy(F.col(day).alias("day")).agg(F.count("*").alias("rows"))
+        reports.append(rows.join(keyed_table.files_by_day(spark, path, day), "day")
+                       .select(F.lit(name).alias("table_name"), "day", "rows", "files"))
+    return reports[0].union(reports[1])

@@ -51,7 +51,8 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
         K.append(firsts, dau_path, ["log_date"], batch_name)
         if hourly:
             days = firsts.select("log_date").distinct()
-            table = K.read_keyed(spark, dau_path, firsts.schema, DAU_KEY, EARLIEST, ["log_date"])
+            touched = [r[0] for r in days.collect()]  # a batch holds launches of a few days
+            table = K.read_keyed(spark, dau_path, firsts.schema, DAU_KEY, EARLIEST, ["log_date"], "log_date", touched)
             counts = (table.join(days, "log_date", "left_semi")
                       .groupBy("log_date", F.col("log_hour").alias("hour"))
                       .agg(F.count(F.lit(1)).alias("dau")))
@@ -61,16 +62,24 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
     return start_foreach_batch(launches, handle, f"{out_dir}/_checkpoint", trigger, "dau_job")
 
 
-def dau_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The DAU table written by :func:`dau_job`, in first-launch columns."""
-    schema = ("mid string, log_date date, log_hour string, uid string, appid string, area string, "
+DAU_SCHEMA = ("mid string, log_date date, log_hour string, uid string, appid string, area string, "
               "os string, ch string, type string, vs string, ts bigint, seq bigint")
-    return K.read_keyed(spark, f"{out_dir}/dau", schema, DAU_KEY, EARLIEST, ["log_date"]).select(
+
+
+def dau_table(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
+    """The DAU table written by :func:`dau_job`, in first-launch columns; of all
+    days, or only of ``days``."""
+    return K.read_keyed(spark, f"{out_dir}/dau", DAU_SCHEMA, DAU_KEY, EARLIEST, ["log_date"], "log_date", days).select(
         *A.FIRST_LAUNCH_COLUMNS)
 
 
-def dau_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_groups(spark, f"{out_dir}/dau_hourly", "log_date date, hour string, dau bigint", ["log_date"])
+def merge_dau(spark: SparkSession, out_dir: str, before: str) -> None:
+    """Merge the files of the DAU table's days before ``before``."""
+    K.merge_days(spark, f"{out_dir}/dau", DAU_SCHEMA, DAU_KEY, EARLIEST, "log_date", before, ["log_date"])
+
+
+def dau_hourly_table(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
+    return K.read_groups(spark, f"{out_dir}/dau_hourly", "log_date date, hour string, dau bigint", ["log_date"], "log_date", days)
 
 
 def dau_backfill(launches: DataFrame, first_day, last_day, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.functions.changelog import after_field
 from marketpulse.operators import changelog as C
 from marketpulse.operators import sales as S
 from marketpulse.sinks import keyed_table as K
@@ -150,65 +151,88 @@ ORDER_TABLE_SCHEMA = ("id string, province_id string, order_status string, user_
 
 
 def order_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/orders", ORDER_TABLE_SCHEMA, ["id"], _latest_first()).select(
+    return K.read_keyed(spark, f"{out_dir}/orders", ORDER_TABLE_SCHEMA, ["id"], _latest_first(), day="create_date").select(
         *ORDER_TABLE_COLUMNS)
 
 
-def gmv_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
+def merge_orders(spark: SparkSession, out_dir: str, before: str) -> None:
+    """Merge the files of the order table's days before ``before``. An order that
+    has moved to another day stays in both; the later row counts, as ever."""
+    K.merge_days(spark, f"{out_dir}/orders", ORDER_TABLE_SCHEMA, ["id"], _latest_first(), "create_date", before)
+
+
+def gmv_hourly_table(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
     return K.read_groups(spark, f"{out_dir}/gmv_hourly",
-                         "create_date date, hour string, orders bigint, amount decimal(28,2)", ["create_date"])
+                         "create_date date, hour string, orders bigint, amount decimal(28,2)", ["create_date"],
+                         "create_date", days)
+
+
+CAPTURES = {"order_info": "order", "order_detail": "line"}
+_POS = "struct<log_file:string,log_pos:bigint,row_index:int>"
+CAPTURE_SCHEMA = f"kind string, id string, pos {_POS}"
+PAIR_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, user_id string, "
+               "sku_id string, order_price decimal(18,2), sku_name string, create_date date, order_arrival timestamp, "
+               f"detail_arrival timestamp, o_pos {_POS}, d_pos {_POS}")
+
+
+def capture_job(spark: SparkSession, entries: DataFrame, out_dir: str, trigger: Trigger = Trigger()):
+    """Keep the log positions at which orders and order lines were captured."""
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        changes = C.row_changes(batch, tables=tuple(CAPTURES), events=("INSERT",), dedupe=False)
+        kind = F.when(F.col("table_name") == "order_info", "order").otherwise("line")
+        rows = (changes.select(kind.alias("kind"), after_field(F.col("after"), "id").alias("id"), F.struct(*POSITION).alias("pos"))
+                .where("id is not null").groupBy("kind", "id").agg(F.max("pos").alias("pos")))
+        K.append(rows, f"{out_dir}/captures", ["kind"], batch_name)
 
+    return start_foreach_batch(entries, handle, f"{out_dir}/_captures", trigger, "sale_capture_job")
 
-def sale_detail_job(spark: SparkSession, order_entries: DataFrame, detail_entries: DataFrame,
-                    users_dir: str, out_dir: str, as_of, within: str = "20 seconds",
-                    delay: str = "1 minute", trigger: Trigger = Trigger()):
-    """Build the sale-detail table continuously.
+
+def sale_detail_job(spark: SparkSession, order_entries: DataFrame, detail_entries: DataFrame, out_dir: str,
+                    within: str = "20 seconds", delay: str = "1 minute", trigger: Trigger = Trigger()):
+    """Pair orders with their lines continuously; returns the queries it starts.
 
     Orders and lines are two streams of the change log, joined on the order id
     within ``within`` of each other's capture time; watermarks (``delay``
-    behind the capture time) bound the join state. Each batch of pairs looks
-    up the buyer in the user versions kept by :func:`user_dimension_job`
-    under ``users_dir`` (as of the pair's capture time) and goes, keyed by
-    ``order_detail_id``, to ``out_dir/sale_detail``, partitioned by ``dt``.
+    behind the capture time) bound the join state. Pairs go, with both log
+    positions, to ``out_dir/pairs``, partitioned by the order's day. Nothing that
+    may still change is settled here: who the buyer was, and whether order and
+    line have been captured again since, is looked up by :func:`sale_table`.
+
+    Entries more than ``delay`` out of log order are left out; each query reports
+    their number as ``numRowsDroppedByWatermark`` in its progress.
     """
     span = F.expr(f"INTERVAL {within}")
     o_changes = C.row_changes(order_entries, tables=("order_info",), events=("INSERT",), dedupe=False)
     orders = (C.order_rows(o_changes).where(F.col("id").isNotNull())
               .select(F.col("id").alias("o_id"), F.col("arrival_time").alias("order_arrival"),
                       "order_status", "create_time", "user_id", "create_date",
-                      F.struct("log_file", "log_pos", "row_index").alias("o_pos"))
+                      F.struct(*POSITION).alias("o_pos"))
               .withWatermark("order_arrival", delay))
     d_changes = C.row_changes(detail_entries, tables=("order_detail",), events=("INSERT",), dedupe=False)
     details = (C.detail_rows(d_changes).where(F.col("id").isNotNull())
                .select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
                        "order_price", F.col("arrival_time").alias("detail_arrival"),
-                       F.struct("log_file", "log_pos", "row_index").alias("d_pos"))
+                       F.struct(*POSITION).alias("d_pos"))
                .withWatermark("detail_arrival", delay))
     pairs = details.join(orders, (F.col("order_id") == F.col("o_id"))
                          & (F.col("detail_arrival") >= F.col("order_arrival") - span)
                          & (F.col("detail_arrival") <= F.col("order_arrival") + span)).drop("o_id")
-    path = f"{out_dir}/sale_detail"
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        if K.table_exists(spark, f"{users_dir}/user_versions"):
-            versions = user_version_table(spark, users_dir)
-        else:
-            versions = spark.createDataFrame([], VERSION_SCHEMA)
-        rows = S.enrich_pairs(batch, versions, as_of, keep=("o_pos", "d_pos")).withColumn(
-            "_rank", F.struct(F.col("o_pos"), F.col("d_pos")))
-        K.append(rows.drop("o_pos", "d_pos"), path, ["dt"], batch_name)
-
-    return start_foreach_batch(pairs, handle, f"{out_dir}/_checkpoint", trigger, "sale_detail_job")
-
-
-SALE_TABLE_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, "
-                     "user_id string, sku_id string, user_gender string, user_age int, user_level string, "
-                     "sku_price decimal(18,2), sku_name string, dt date, "
-                     "_rank struct<o_pos:struct<log_file:string,log_pos:bigint,row_index:int>,"
-                     "d_pos:struct<log_file:string,log_pos:bigint,row_index:int>>")
-
-
-def sale_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return K.read_keyed(spark, f"{out_dir}/sale_detail", SALE_TABLE_SCHEMA, ["order_detail_id"],
-                        [F.col("_rank").desc()]).select(
-        *S.SALE_DETAIL_COLUMNS)
+        K.append(batch, f"{out_dir}/pairs", ["create_date"], batch_name)
+
+    return (start_foreach_batch(pairs, handle, f"{out_dir}/_checkpoint", trigger, "sale_detail_job"),
+            capture_job(spark, order_entries, out_dir, trigger))
+
+
+def sale_table(spark: SparkSession, out_dir: str, users_dir: str, as_of) -> DataFrame:
+    """The sale-detail rows as of now: pairs whose order and line haven't been
+    captured again since, each with the buyer as of its capture time, from the
+    versions that :func:`user_dimension_job` keeps under ``users_dir``. It
+    doesn't matter which of the jobs is ahead."""
+    latest = K.read_all(spark, f"{out_dir}/captures", CAPTURE_SCHEMA).groupBy("kind", "id").agg(F.max("pos").alias("pos"))
+    last = lambda kind, id, pos: latest.where(F.col("kind") == kind).select(F.col("id").alias(id), F.col("pos").alias(pos))
+    pairs = (K.read_all(spark, f"{out_dir}/pairs", PAIR_SCHEMA).dropDuplicates(["order_detail_id", "o_pos", "d_pos"])
+             .join(last("line", "order_detail_id", "d_pos"), ["order_detail_id", "d_pos"], "left_semi")
+             .join(last("order", "order_id", "o_pos"), ["order_id", "o_pos"], "left_semi"))
+    return S.enrich_pairs(pairs, user_version_table(spark, users_dir), as_of).select(*S.SALE_DETAIL_COLUMNS)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import alerts, changelog as C, sensors, text, topics
 from marketpulse.operators import activity as A
+from marketpulse.operators import sales as S
 from marketpulse.plans.compare import diff, normalise
 from marketpulse.sinks import keyed_table as K
 from marketpulse.sources.tables import read_stream, read_table
 from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, text_jobs
 from marketpulse.streaming.runner import run_to_end
+from tests.helpers import binlog, entry
 
 PIECES = 4
 
@@ -149,22 +151,38 @@ def test_sensor_and_word_jobs_equal_batch_across_cuts(spark, odd, scratch):
         normalise(text.word_count(toks).collect())
 
 
-def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd, scratch):
+@pytest.mark.parametrize("users_first", [True, False])
+def test_sale_detail_job_equals_batch_pairs_across_cuts_and_restart(spark, odd, scratch, users_first):
     raw = read_table(spark, odd, "binlog_entries")
     pieces = _cut(spark, raw, "execute_time", f"{scratch}/pieces")
     users_out, out = f"{scratch}/users", f"{scratch}/sales"
-    # The user dimension is built first, as the sale job looks buyers up in it.
-    users_stream = read_stream(spark, f"{odd}/binlog_entries.parquet", "binlog_entries")
-    run_to_end(changelog_jobs.user_dimension_job(spark, users_stream, users_out))
-    _drive(spark, lambda s: changelog_jobs.sale_detail_job(spark, s, s, users_out, out, "2024-03-10"),
-           "binlog_entries", "x", pieces, f"{scratch}/inbox")
-    from marketpulse.operators import sales as S
+    users = lambda: run_to_end(changelog_jobs.user_dimension_job(
+        spark, read_stream(spark, f"{odd}/binlog_entries.parquet", "binlog_entries"), users_out))
+    if users_first:
+        users()
+    _drive(spark, lambda s: changelog_jobs.sale_detail_job(spark, s, s, out), "binlog_entries", "x", pieces, f"{scratch}/inbox")
+    table = lambda: normalise(changelog_jobs.sale_table(spark, out, users_out, "2024-03-10").collect())
+    if not users_first:
+        assert all(dict(zip(S.SALE_DETAIL_COLUMNS, r))["user_level"] is None for r in table())
+        users()
     changes = C.row_changes(raw)
-    want = S.sale_details(C.decode_orders(changes), C.decode_details(changes), C.user_versions(changes),
-                          "2024-03-10", within="20 seconds")
-    got = changelog_jobs.sale_table(spark, out)
-    assert normalise(got.collect()) == normalise(want.collect()), diff(
-        normalise(got.collect()), normalise(want.collect()))
+    want = normalise(S.sale_details(C.decode_orders(changes), C.decode_details(changes), C.user_versions(changes),
+                                    "2024-03-10", within="20 seconds").collect())
+    assert table() == want, diff(table(), want)
+
+
+def test_a_pair_is_withdrawn_when_its_order_is_captured_again(spark, scratch):
+    order = {"id": "1", "user_id": "7", "create_time": "2024-03-01 00:00:00"}
+    line = lambda id: {"id": id, "order_id": "1", "sku_name": "mug"}
+    first = [entry(1, "order_info", "INSERT", [order], 0), entry(2, "order_detail", "INSERT", [line("a"), line("b")], 1)]
+    again = [entry(3, "order_info", "INSERT", [order], 50), entry(4, "order_detail", "INSERT", [line("b")], 60)]
+    paths = []
+    for i, entries in enumerate((first, again)):
+        paths.append(f"{scratch}/piece{i}")
+        binlog(spark, entries).coalesce(1).write.parquet(paths[-1])
+    _drive(spark, lambda s: changelog_jobs.sale_detail_job(spark, s, s, f"{scratch}/out"), "binlog_entries", "x", paths, f"{scratch}/inbox")
+    rows = changelog_jobs.sale_table(spark, f"{scratch}/out", f"{scratch}/none", "2024-03-10").collect()
+    assert [r.order_detail_id for r in rows] == ["b"]  # "a" now lies 49 seconds from its order
 
 
 def test_backfill_overwrites_only_its_days(spark, odd, scratch):
@@ -172,7 +190,7 @@ def test_backfill_overwrites_only_its_days(spark, odd, scratch):
     out = f"{scratch}/out"
     run_to_end(activity_jobs.dau_job(spark, read_stream(spark, f"{odd}/launch_log.parquet", "launch_log"), out))
     table = f"{out}/dau"
-    outside = sorted(glob.glob(f"{table}/*/*/log_date=2024-02-21/*"))
+    outside = sorted(glob.glob(f"{table}/log_date=2024-02-21/*/*/*"))
     before = [os.path.getmtime(f) for f in outside]
     stale = spark.createDataFrame([("gone", "2024-02-29", 1, 1)], "mid string, log_date string, ts bigint, seq bigint")
     K.append(stale.withColumn("log_date", F.to_date("log_date")), table, ["log_date"], "query=old/batch=0")
