@@ -28,11 +28,12 @@ LEAST = 30             # occurrences of a phrase
 INSIDE = 80            # per cent of a phrase's occurrences within a longer one that make it part of that
 TOP = 2000             # phrases for each language
 UNKNOWN = "und"        # language of documents without one
-BLOCK = 16 << 20       # bytes of text
+BLOCK = 8 << 20        # bytes of text
+ROW = 1 << 16          # words of a block in a row
 BUCKET = 16 << 20      # bytes of text for each bucket
 
 WORD, PAIR, TRIPLE, QUAD = 1, 2, 3, 4
-BLOCKS = "block long, text binary, bucket int, codes binary, counts binary, words string"
+BLOCKS = "block long, place int, text binary, bucket int, codes binary, counts binary, words string"
 TOLD = "block long, level int, keys binary, ids binary, counts binary, words string"
 FILTERS = "bucket int, block long, level int, start int, runs binary, remainders binary, counts binary"
 
@@ -42,7 +43,7 @@ def _table(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, schema.values())], list(schema))
 
 
-_BLOCKS = {"block": pa.int64(), "text": pa.binary(), "bucket": pa.int32(), "codes": pa.binary(), "counts": pa.binary(), "words": pa.string()}
+_BLOCKS = {"block": pa.int64(), "place": pa.int32(), "text": pa.binary(), "bucket": pa.int32(), "codes": pa.binary(), "counts": pa.binary(), "words": pa.string()}
 _TOLD = {"block": pa.int64(), "level": pa.int32(), "keys": pa.binary(), "ids": pa.binary(), "counts": pa.binary(),
          "words": pa.string()}
 _FILTERS = {"bucket": pa.int32(), "block": pa.int64(), "level": pa.int32(), "start": pa.int32(), "runs": pa.binary(),
@@ -78,8 +79,8 @@ def block_rows(block: int, parts: list[tuple[np.ndarray, pa.Array]], buckets: in
     owned = np.argsort(bucket, kind="stable")
     cuts = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
     texts = pc.binary_join(pa.LargeListArray.from_arrays(cuts, words.dictionary.take(pa.array(owned))), pa.scalar("\n", words.dictionary.type))
-    rows = [(block, packed(rank[codes]), None, None, None, None)]
-    rows += [(block, None, b, packed(rank[owned[i:j] + 1]), packed(counts[owned[i:j] + 1]), text)
+    rows = [(block, i, packed(rank[codes[i:i + ROW]]), None, None, None, None) for i in range(0, len(codes), ROW)]
+    rows += [(block, None, None, b, packed(rank[owned[i:j] + 1]), packed(counts[owned[i:j] + 1]), text)
              for b, (i, j, text) in enumerate(zip(cuts, cuts[1:], texts.to_pylist())) if j > i]
     return _table(_BLOCKS, rows).to_batches()[0]
 
@@ -136,7 +137,8 @@ def check_ids(ids: np.ndarray) -> None:
 
 def word_ids(block: pa.Table, told: pa.Table) -> np.ndarray:
     """The id of each word of a block; 0 for rare ones and between pieces of text."""
-    codes = unpacked(block["text"][0].as_py(), np.uint32)
+    block = block.sort_by("place")
+    codes = np.concatenate([unpacked(t, np.uint32) for t in block["text"].to_pylist()])
     ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
     for level, keys, own in zip(*(told[c].to_pylist() for c in ("level", "keys", "ids"))):
         if level == WORD:
@@ -179,7 +181,7 @@ def frequent_pairs(blocks: DataFrame, words: DataFrame, buckets: int, least: int
         return _table(_TOLD, rows)
 
     own = words.filter("block is not null").select("block", "level", "keys", "ids")
-    asked = blocks.filter("text is not null").select("block", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
+    asked = blocks.filter("text is not null").select("block", "place", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
     return stored(asked.groupBy("bucket").applyInArrow(answer, TOLD), "pairs")
 
 
@@ -215,7 +217,7 @@ def frequent_longer(blocks: DataFrame, words: DataFrame, pairs: DataFrame, bucke
                                packed(counts[often]), None)])
 
     own = words.unionByName(pairs).filter("block is not null").select("block", "level", "keys", "ids")
-    asked = blocks.filter("text is not null").select("block", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
+    asked = blocks.filter("text is not null").select("block", "place", "text").groupBy("block").cogroup(own.groupBy("block")).applyInArrow(ask, FILTERS)
     return asked.groupBy("bucket").applyInArrow(answer, TOLD)
 
 
