@@ -137,8 +137,8 @@ def check_ids(ids: np.ndarray) -> None:
 
 def word_ids(block: pa.Table, told: pa.Table) -> np.ndarray:
     """The id of each word of a block; 0 for rare ones and between pieces of text."""
-    block = block.sort_by("place")
-    codes = np.concatenate([unpacked(t, np.uint32) for t in block["text"].to_pylist()])
+    rows = sorted(zip(block["place"].to_pylist(), block["text"].to_pylist()))
+    codes = np.concatenate([unpacked(text, np.uint32) for _, text in rows])
     ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
     for level, keys, own in zip(*(told[c].to_pylist() for c in ("level", "keys", "ids"))):
         if level == WORD:
