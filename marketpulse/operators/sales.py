@@ -205,7 +205,7 @@ def province_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
     The province table is a fixed reference list (34 rows), far below the size
     up to which Spark broadcasts a table by itself.
     """
-    pid = F.when(F.col("province_id").rlike("^[0-9]+$"), F.col("province_id").try_cast("int"))
+    pid = F.when(F.col("province_id").rlike(r"^[0-9]+\z"), F.col("province_id").try_cast("int"))
     per = (orders.where(F.col("create_date") == as_date(day))
            .groupBy(pid.alias("province_id"))
            .agg(F.count(F.lit(1)).alias("orders"),
