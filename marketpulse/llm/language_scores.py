@@ -124,7 +124,7 @@ def target_scores(docs: DataFrame, targets: DataFrame, id: str = "doc_id", text:
         texts, target = split_targets(texts)
         keys, _, _ = count_keys(texts, target, buckets)
         order = np.argsort(keys)
-        keys, answers = keys[order], answers.sort_by("bucket")
+        keys, answers = keys[order], answers.take(pa.array(np.argsort(answers["bucket"].to_numpy())))
         size = sum(answers["words"].to_pylist()) + 1
         models = []
         for group in ("0", "1"):

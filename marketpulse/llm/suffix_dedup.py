@@ -131,7 +131,8 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         met = table.filter(pc.is_valid(table["context"]))
         far, near = match_neighbours(np.frombuffer(b"".join(met["context"].to_pylist()), np.uint32).reshape(-1, SHIFTS - 1 + LEAST))
         met = met.set_column(3, "far", pa.array(far)).set_column(4, "near", pa.array(near))
-        both = pa.concat_tables([met, table.filter(pc.is_null(table["context"]))]).filter(pc.field("far") >= 0)
+        both = pa.concat_tables([met, table.filter(pc.is_null(table["context"]))])
+        both = both.filter(pc.greater_equal(both["far"], 0))
         return pa.table({"doc_id": both["doc_id"], "start": pc.subtract(both["at"], both["far"]),
                          "end": pc.add(pc.subtract(both["at"], both["near"]), LEAST)})
 
