@@ -243,3 +243,16 @@ def region_sales(orders: DataFrame, provinces: DataFrame, day) -> DataFrame:
             .groupBy("region_id", "region_name")
             .agg(F.sum("orders").alias("orders"),
                  F.sum("amount").cast("decimal(28,2)").alias("amount")))
+
+
+def bought_together(details: DataFrame, n: int = 10) -> DataFrame:
+    """For each product the ``n`` products most often bought in the same order,
+    and in how many per cent of its own orders. Products are paired within an
+    order, so the work follows the length of orders, not their number."""
+    held = details.where("order_id is not null and sku_id is not null").select("order_id", "sku_id").distinct()
+    total = held.groupBy("sku_id").agg(F.count(F.lit(1)).alias("total"))
+    both = (held.join(held.select("order_id", F.col("sku_id").alias("also_sku_id")), "order_id")
+            .where("sku_id != also_sku_id").groupBy("sku_id", "also_sku_id").agg(F.count(F.lit(1)).alias("orders")))
+    order = Window.partitionBy("sku_id").orderBy(F.col("orders").desc(), "also_sku_id")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).join(total, "sku_id")
+            .select("sku_id", "rank", "also_sku_id", "orders", (100.0 * F.col("orders") / F.col("total")).alias("pct")))

@@ -179,3 +179,7 @@ def realtime_total(spark: SparkSession, base_dir: str, day: str = D.REPORT_DAY)
         F.lit("order_amount").alias("id"), F.lit(HEADLINE_NAMES["order_amount"]).alias("name"),
         F.col("amount").cast("double").alias("value"))
     return device_rows.unionByName(amount)
+
+
+def bought_together(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return S.bought_together(details(spark, base_dir), n)

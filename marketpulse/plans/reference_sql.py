@@ -566,3 +566,21 @@ changed AS (
 SELECT id, row_number() OVER w AS version, login_name, user_level, birthday, gender,
   execute_time AS valid_from, lead(execute_time) OVER w AS valid_to
 FROM changed WHERE opens WINDOW w AS (PARTITION BY id ORDER BY log_file, log_pos)"""
+
+PURCHASE_FUNNEL = """
+SELECT CAST(to_timestamp(seen) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS viewed,
+  count(*) FILTER (WHERE cart >= seen) AS carted, count(*) FILTER (WHERE buy >= seen) AS bought
+FROM (SELECT min(ts) FILTER (WHERE behavior = 'pv') AS seen, max(ts) FILTER (WHERE behavior = 'cart') AS cart,
+        max(ts) FILTER (WHERE behavior = 'buy') AS buy
+      FROM user_behavior GROUP BY user_id, item_id)
+WHERE seen IS NOT NULL GROUP BY 1"""
+
+BOUGHT_TOGETHER = ORDERS_CTE + """,
+held AS (SELECT DISTINCT order_id, sku_id FROM details WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+together AS (
+  SELECT a.sku_id, b.sku_id AS also_sku_id, count(*) AS orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY 1, 2),
+ranked_pairs AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY sku_id ORDER BY orders DESC, also_sku_id) AS INTEGER) AS rank FROM together)
+SELECT r.sku_id, rank, also_sku_id, orders, 100.0 * orders / total AS pct
+FROM ranked_pairs r JOIN (SELECT sku_id, count(*) AS total FROM held GROUP BY 1) t ON r.sku_id = t.sku_id WHERE rank <= 10"""

@@ -62,3 +62,7 @@ def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_items_daily(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return behaviour.hot_items_daily(read_table(spark, base_dir, "user_behavior"), n)
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.purchase_funnel(read_table(spark, base_dir, "user_behavior"))

@@ -68,6 +68,8 @@ BATCH_PAIRS = {
     "user_level_revenue": (PC.user_level_revenue, R.USER_LEVEL_REVENUE),
     "alert_account_orders": (PX.alert_account_orders, R.ALERT_ACCOUNT_ORDERS),
     "hot_items_daily": (PS.hot_items_daily, R.HOT_ITEMS_DAILY),
+    "purchase_funnel": (PS.purchase_funnel, R.PURCHASE_FUNNEL),
+    "bought_together": (PC.bought_together, R.BOUGHT_TOGETHER),
 }
 
 JOB_PAIRS = {
