@@ -1,7 +1,6 @@
 """Long and odd texts, clashing columns and empty tables, for the document
 operators and the pipeline. All texts are made up for the tests."""
 
-import os
 import time
 
 import pytest
