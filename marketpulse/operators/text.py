@@ -29,14 +29,16 @@ def word_count(toks: DataFrame) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(toks: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Per token in (line_id, pos) order, the number of equal tokens so far.
+def running_word_count(toks: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK,
+                       times: str | None = None) -> DataFrame:
+    """Per token in (line_id, pos) order, the number of equal tokens so far. A row
+    counts once, or as often as its column ``times`` says.
 
     Frequent words would put most tokens in one window partition; the chunked
     prefix scan keeps every task bounded by ``lines_per_chunk`` lines."""
     out = rolling.prefix_scan(
         toks, "word", ["line_id", "pos"],
         F.floor(F.col("line_id") / F.lit(lines_per_chunk)),
-        F.lit(1).cast("bigint"), F.sum,
+        F.col(times) if times else F.lit(1).cast("bigint"), F.sum,
         lambda carry, cur: F.coalesce(carry, F.lit(0)) + cur, "count")
     return out.select("line_id", "pos", "word", "count")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketpulse.operators import sensors, text
 from marketpulse.sinks import keyed_table as K
-from marketpulse.streaming import keyed_state
 from marketpulse.streaming.runner import Trigger, start_files, start_foreach_batch
+from marketpulse.streaming.running_values import start_running_levels, start_running_words
+
 
 def batch_word_count_job(lines: DataFrame, out_path: str) -> DataFrame:
     """Count every word of the lines and write the counts as a Parquet table."""
@@ -38,58 +37,23 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def running_word_count_job(spark: SparkSession, lines: DataFrame, out_dir: str,
                            trigger: Trigger = Trigger()):
-    """Emit, per token, the number of equal tokens so far in line order.
-
-    Lines must arrive in line order (files in order, one per trigger); each
-    word's count so far is the keyed state. Output is appended to
-    ``out_dir/running`` (exactly once through the file sink's log)."""
-    toks = text.tokens(lines)
-    out = toks.groupBy("word").applyInPandasWithState(
-        keyed_state.running_count,
-        outputStructType="line_id long, pos int, word string, count long",
-        stateStructType="count long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    return start_files(out, f"{out_dir}/running", f"{out_dir}/_checkpoint", trigger)
+    """Emit, per token, the number of equal tokens so far in line order, to
+    ``out_dir/running``. Lines must arrive in line order."""
+    return start_running_words(text.tokens(lines), out_dir, "running", trigger)
 
 
 def running_word_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("line_id long, pos int, word string, count long").parquet(
-        f"{out_dir}/running")
+    return K.read_all(spark, f"{out_dir}/running", "line_id long, pos int, word string, count long")
 
 
 def sensor_max_job(spark: SparkSession, lines: DataFrame, out_dir: str,
                    trigger: Trigger = Trigger()):
     """Per sensor reading, the reading with the sensor's highest level so far
-    (latest on ties). Bad lines are appended to ``out_dir/rejects``; results to
-    ``out_dir/max``. Returns both streaming queries."""
-    parsed = sensors.with_parsed(lines)
-    rejects = parsed.where(~F.col("valid")).select("line_no", "value")
-    readings = parsed.where("valid").select("line_no", "id", "ts", "vc")
-    best = readings.groupBy("id").applyInPandasWithState(
-        keyed_state.running_max_last,
-        outputStructType="line_no long, id string, max_ts long, max_vc int",
-        stateStructType="best_vc int, best_ts long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    q1 = start_files(best, f"{out_dir}/max", f"{out_dir}/_checkpoint_max", trigger)
-    q2 = start_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoint_rejects", trigger)
-    return q1, q2
+    (latest on ties), to ``out_dir/max``. Lines must arrive in line order. Bad ones
+    are appended to ``out_dir/rejects``. Returns both streaming queries."""
+    rejects = start_files(sensors.reject_lines(lines), f"{out_dir}/rejects", f"{out_dir}/_checkpoint_rejects", trigger)
+    return start_running_levels(sensors.parse_readings(lines), "max_by_last", out_dir, "max", trigger), rejects
 
 
 def sensor_max_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("line_no long, id string, max_ts long, max_vc int").parquet(
-        f"{out_dir}/max")
-
-
-def stream_rolling(readings: DataFrame, kind: str) -> DataFrame:
-    """A running aggregate per sensor on a stream of readings
-    ``(line_no, id, ts, vc)``, one output per reading (see
-    :func:`keyed_state.running_fold` for the kinds); the per-sensor state
-    lives in the checkpoint."""
-    return readings.groupBy("id").applyInPandasWithState(
-        keyed_state.running_fold(kind),
-        outputStructType="line_no long, id string, ts long, value long",
-        stateStructType="a long, b long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    return K.read_all(spark, f"{out_dir}/max", "line_no long, id string, max_ts long, max_vc int")

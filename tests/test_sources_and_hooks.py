@@ -5,11 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from marketpulse.functions import udfs
-from marketpulse.operators import sensors, text
+from marketpulse.operators import text
 from marketpulse.plans.compare import normalise
-from marketpulse.sources.tables import day_scan, read_stream, read_table, read_text, read_text_stream
+from marketpulse.sources.tables import day_scan, read_text, read_text_stream
 from marketpulse.streaming.runner import Trigger, start_files, run_to_end
-from marketpulse.streaming.text_jobs import stream_rolling
 
 
 def test_text_scan_and_stream(spark, scratch):
@@ -35,26 +34,6 @@ def test_day_scan_prunes_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(d" in plan
 
 
-def test_stream_rolling_kinds_equal_batch(spark, data_root, scratch):
-    lines = read_table(spark, f"{data_root}/odd", "sensor_lines")
-    readings = sensors.parse_readings(lines)
-    expected = {
-        "sum": sensors.running_sum(readings).select("line_no", "id", "ts", F.col("running_sum").alias("value")),
-        "max": sensors.running_max(readings).select("line_no", "id", "ts", F.col("max_vc").cast("long").alias("value")),
-        "max_by_first": sensors.max_record(readings, False).select(
-            "line_no", "id", F.col("max_ts").alias("ts"), F.col("max_vc").cast("long").alias("value")),
-        "max_by_last": sensors.max_record(readings, True).select(
-            "line_no", "id", F.col("max_ts").alias("ts"), F.col("max_vc").cast("long").alias("value")),
-    }
-    for kind, want in expected.items():
-        stream = sensors.parse_readings(read_stream(spark, f"{data_root}/odd/sensor_lines.parquet",
-                                                    "sensor_lines"))
-        out = f"{scratch}/{kind}"
-        run_to_end(start_files(stream_rolling(stream, kind), out, f"{out}_ck", Trigger()))
-        got = spark.read.parquet(out)
-        assert normalise(got.collect()) == normalise(want.collect()), kind
-
-
 def test_pandas_udf_and_udtf_match_builtins(spark):
     lines = spark.createDataFrame([(1, " a  b  "), (2, ""), (3, "  "), (4, "x y")],
                                   "line_id bigint, value string")
