@@ -13,6 +13,8 @@ BATCH_LENGTH = "5 seconds"
 SEARCH_KEYWORD = "toaster"
 PAGE = 2
 PAGE_SIZE = 10
+# Searches answered from the search table; the empty one lists every sale.
+SEARCH_KEYWORDS = ("toaster", "TOASTER grey", "lamp white", "go", "", "no such product")
 # Join window of orders and their lines, and the lateness watermark of launches.
 JOIN_WITHIN = "20 seconds"
 LATE_DELAY = "10 minutes"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketpulse.operators import activity as A
 from marketpulse.plans import defaults as D
 from marketpulse.session import new_run_dir
-from marketpulse.sinks import keyed_table
+from marketpulse.sinks import keyed_table, search_index
 from marketpulse.sources.tables import read_stream, read_table, table_path
 from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, document_jobs, text_jobs
 from marketpulse.streaming.runner import run_to_end
@@ -176,3 +176,12 @@ def merge_finished_days(spark: SparkSession, devices_dir: str, orders_dir: str,
         reports.append(rows.join(keyed_table.files_by_day(spark, path, day), "day")
                        .select(F.lit(name).alias("table_name"), "day", "rows", "files"))
     return reports[0].union(reports[1])
+
+
+def search_index_job(spark: SparkSession, base_dir: str, keywords: tuple[str, ...] = D.SEARCH_KEYWORDS) -> DataFrame:
+    """Write the search table of all sales and answer ``keywords`` from it."""
+    from marketpulse.plans import commerce
+    out = new_run_dir(spark, "search_index_job")
+    search_index.add_sales(spark, commerce.sale_detail(spark, base_dir, D.AS_OF), out, "query=sales/batch=0")
+    return search_index.number_hits(search_index.search(spark, out, keywords)).select(
+        "keyword", "dt", "order_detail_id", "sku_name", "rn")

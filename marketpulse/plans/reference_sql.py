@@ -335,6 +335,13 @@ SELECT order_detail_id, sku_name, user_id, sku_price, rn, total FROM (
   SELECT *, row_number() OVER (ORDER BY order_detail_id) AS rn, count(*) OVER () AS total FROM hits)
 WHERE rn BETWEEN 11 AND 20"""
 
+SEARCH_INDEX = ORDERS_CTE + """,
+keywords AS (SELECT unnest(['toaster', 'TOASTER grey', 'lamp white', 'go', '', 'no such product']) AS keyword)
+SELECT keyword, dt, order_detail_id, sku_name,
+  row_number() OVER (PARTITION BY keyword, dt ORDER BY order_detail_id) AS rn
+FROM sales JOIN keywords ON len(list_filter(string_split(lower(keyword), ' '),
+  lambda t: t <> '' AND NOT coalesce(contains(lower(sku_name), t), false))) = 0"""
+
 AGE_SHARES = ORDERS_CTE + """
 SELECT band, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM hits) AS pct FROM (
   SELECT CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN '<20'

@@ -90,6 +90,7 @@ JOB_PAIRS = {
     "dashboard_report_job": (PJ.dashboard_report_job, R.DASHBOARD_REPORT),
     "order_lifecycle_job": (PJ.order_lifecycle_job, R.ORDER_LIFECYCLE),
     "user_history_job": (PJ.user_history_job, R.USER_HISTORY),
+    "search_index_job": (PJ.search_index_job, R.SEARCH_INDEX),
     "document_index_job": (PJ.document_index_job, R.DOCUMENT_INDEX),
 }
 
