@@ -34,6 +34,12 @@ def strict_datetime(text: Column) -> Column:
                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def utc_datetime(text: Column) -> Column:
+    """As :func:`strict_datetime`, read as UTC whatever the session zone."""
+    return F.when(text.rlike(DATETIME_TEXT),
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+
+
 def epoch_ms_time(ms: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP (UTC instant)."""
     return F.timestamp_millis(ms)

@@ -175,6 +175,25 @@ def order_lifecycle(marks: DataFrame) -> DataFrame:
         F.col("paid.at").alias("paid_at"), F.col("cancelled.at").alias("cancelled_at"))
 
 
+def order_deadlines(changes: DataFrame) -> DataFrame:
+    """``(id, term)``: the latest insert of each order with its time of expiry.
+    It may be taken of portions, whose greatest ``term`` per order counts."""
+    rows = order_rows(changes).where(F.col("id").isNotNull())
+    return rows.groupBy("id").agg(F.max(F.struct(
+        *ENTRY_ORDER, "user_id", "total_amount", V.utc_datetime(F.col("expire_time")).alias("expire_at"))).alias("term"))
+
+
+def overdue_orders(deadlines: DataFrame, marks: DataFrame, now: Column) -> DataFrame:
+    """Orders whose time of expiry lies before ``now`` and which were neither paid
+    nor cancelled by then. Later payments and cancellations are shown."""
+    in_time = lambda at: F.coalesce(F.col(at) <= F.col("expire_at"), F.lit(False))
+    terms = deadlines.groupBy("id").agg(F.max("term").alias("term")).select(
+        "id", "term.user_id", "term.total_amount", "term.expire_at")
+    steps = order_lifecycle(marks).select("id", "paid_at", "cancelled_at")
+    return terms.where(F.col("expire_at") < now).join(steps, "id").where(~in_time("paid_at") & ~in_time("cancelled_at")).select(
+        "id", "user_id", "total_amount", "expire_at", "paid_at", "cancelled_at")
+
+
 def user_history(versions: DataFrame) -> DataFrame:
     """Each user's attributes over time, from :func:`user_versions`: a captured
     row that changes one of them ends the version before it. Of an entry's rows

@@ -130,6 +130,12 @@ def order_lifecycle_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return changelog_jobs.order_lifecycle_table(spark, out)
 
 
+def order_timeout_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "order_timeout_job")
+    run_to_end(changelog_jobs.order_timeout_job(spark, _stream(spark, base_dir, "binlog_entries"), out))
+    return changelog_jobs.overdue_order_table(spark, out)
+
+
 def user_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "user_history_job")
     run_to_end(changelog_jobs.user_dimension_job(spark, _stream(spark, base_dir, "binlog_entries"), out))

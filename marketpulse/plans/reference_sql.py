@@ -561,6 +561,22 @@ FROM steps l JOIN (
     arg_min(captured, pos) FILTER (WHERE order_status = '1003') AS cancelled_at
   FROM steps WHERE id IS NOT NULL GROUP BY id) f ON l.id = f.id AND l.pos = f.pos"""
 
+ORDER_TIMEOUTS = ORDERS_CTE + """,
+steps AS (
+  SELECT """ + _field("id") + """ AS id, """ + _field("order_status") + """ AS order_status,
+    timezone('UTC', execute_time) AS captured, row_number() OVER (ORDER BY log_file, log_pos, row_index) AS pos
+  FROM changes WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE')),
+ends AS (
+  SELECT id, arg_min(captured, pos) FILTER (WHERE order_status = '1002') AS paid_at,
+    arg_min(captured, pos) FILTER (WHERE order_status = '1003') AS cancelled_at
+  FROM steps GROUP BY id),
+terms AS (
+  SELECT id, user_id, total_amount, try_strptime(expire_time, '%Y-%m-%d %H:%M:%S') AS expire_at FROM orders
+  WHERE regexp_full_match(expire_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT id, user_id, total_amount, expire_at, paid_at, cancelled_at FROM terms JOIN ends USING (id)
+WHERE expire_at < (SELECT max(timezone('UTC', execute_time)) FROM binlog_entries)
+  AND NOT coalesce(paid_at <= expire_at, false) AND NOT coalesce(cancelled_at <= expire_at, false)"""
+
 USER_HISTORY = ORDERS_CTE + """,
 per_entry AS (
   SELECT * FROM user_versions WHERE id IS NOT NULL

@@ -62,6 +62,8 @@ PROVINCE_SCHEMA = T.StructType([
     T.StructField("region_name", T.StringType()),
 ])
 
+MAX_PARTITIONS = 4096  # of a topic
+
 SCHEMAS = {
     "launch_log": TOPIC_SCHEMA,
     "action_log": TOPIC_SCHEMA,
@@ -103,20 +105,31 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(stream_path(path))
 
 
-def read_topic_stream(spark: SparkSession, brokers: str, topic: str,
-                      starting_offsets: str = "latest") -> DataFrame:
-    """Read an app-log topic from Kafka as ``(seq, arrival_time, value)``.
-
-    ``seq`` is the partition offset and ``arrival_time`` the broker timestamp.
-    Needs the Kafka connector on the classpath.
-    """
+def read_topic_messages(spark: SparkSession, brokers: str, topic: str,
+                        starting_offsets: str = "latest") -> DataFrame:
+    """A Kafka topic's messages as ``(partition, offset, arrival_time, value)``,
+    with the broker's timestamp. Needs the Kafka connector on the classpath."""
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", brokers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    return raw.selectExpr("offset AS seq", "timestamp AS arrival_time",
-                          "CAST(value AS STRING) AS value")
+    return raw.selectExpr("partition", "offset", "timestamp AS arrival_time", "CAST(value AS STRING) AS value")
+
+
+def with_positions(messages: DataFrame) -> DataFrame:
+    """Messages as app-log rows ``(seq, arrival_time, value)``.
+
+    Offsets repeat between partitions, so ``seq`` is made of both: the offset,
+    then the partition in the last 12 bits. It orders a partition's messages,
+    and no two messages share it (up to 4,096 partitions)."""
+    return messages.selectExpr(f"offset * {MAX_PARTITIONS} + partition AS seq", "arrival_time", "value")
+
+
+def read_topic_stream(spark: SparkSession, brokers: str, topic: str,
+                      starting_offsets: str = "latest") -> DataFrame:
+    """Read an app-log topic from Kafka as ``(seq, arrival_time, value)``."""
+    return with_positions(read_topic_messages(spark, brokers, topic, starting_offsets))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -112,6 +112,31 @@ def order_lifecycle_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return C.order_lifecycle(K.read_all(spark, f"{out_dir}/order_marks", ORDER_MARK_SCHEMA))
 
 
+DEADLINE_SCHEMA = ("id string, term struct<log_file:string,log_pos:bigint,row_index:int,user_id:string,"
+                   "total_amount:decimal(18,2),expire_at:timestamp>")
+
+
+def order_timeout_job(spark: SparkSession, entries: DataFrame, out_dir: str, trigger: Trigger = Trigger()):
+    """Keep what tells overdue orders: their times of expiry, payment and
+    cancellation, and the latest time in the log, which any entry moves on."""
+
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        changes = C.row_changes(batch, tables=("order_info",), events=("INSERT", "UPDATE"), dedupe=False)
+        K.append(C.merge_order_marks(C.order_marks(changes)), f"{out_dir}/order_marks", [], batch_name)
+        K.append(C.order_deadlines(changes), f"{out_dir}/deadlines", [], batch_name)
+        K.append(batch.agg(F.max("execute_time").alias("now")), f"{out_dir}/clock", [], batch_name)
+
+    return start_foreach_batch(entries, handle, f"{out_dir}/_checkpoint", trigger, "order_timeout_job")
+
+
+def overdue_order_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The orders that are overdue by now. One leaves the table when a payment made
+    in time is read late."""
+    now = K.read_all(spark, f"{out_dir}/clock", "now timestamp").agg(F.max("now")).scalar()
+    return C.overdue_orders(K.read_all(spark, f"{out_dir}/deadlines", DEADLINE_SCHEMA),
+                            K.read_all(spark, f"{out_dir}/order_marks", ORDER_MARK_SCHEMA), now)
+
+
 ORDER_TABLE_COLUMNS = ("id", "province_id", "order_status", "user_id", "total_amount", "create_time",
                        "create_date", "create_hour", "arrival_time")
 
