@@ -17,7 +17,7 @@ from marketpulse.plans import defaults as D
 from marketpulse.session import new_run_dir
 from marketpulse.sinks import keyed_table, search_index
 from marketpulse.sources.tables import read_stream, read_table, table_path
-from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, document_jobs, text_jobs
+from marketpulse.streaming import activity_jobs, alert_jobs, changelog_jobs, document_jobs, text_jobs, visit_jobs
 from marketpulse.streaming.runner import run_to_end
 
 
@@ -130,6 +130,12 @@ def order_lifecycle_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return changelog_jobs.order_lifecycle_table(spark, out)
 
 
+def device_session_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "device_session_job")
+    run_to_end(visit_jobs.device_session_job(spark, _stream(spark, base_dir, "action_log"), out))
+    return visit_jobs.visit_table(spark, out)
+
+
 def order_timeout_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "order_timeout_job")
     run_to_end(changelog_jobs.order_timeout_job(spark, _stream(spark, base_dir, "binlog_entries"), out))

@@ -63,6 +63,17 @@ SELECT seq, arrival_time, mid, uid, appid, area, os, type, evid, pgid, npgid, it
        event_time, log_date, log_hour
 FROM actions"""
 
+DEVICE_VISITS = ACTIONS + """,
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) <= 1800000 THEN 0 ELSE 1 END AS opens
+  FROM actions),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT mid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS actions,
+  count(DISTINCT uid) AS accounts, count(DISTINCT itemid) FILTER (WHERE evid = 'clickItem') AS items_viewed,
+  first(pgid ORDER BY ts, seq) AS entry_page, last(pgid ORDER BY ts, seq) AS exit_page
+FROM numbered GROUP BY mid, visit"""
+
 ACTION_REJECTS = ACTIONS + """
 SELECT seq, timezone('UTC', any_value(arrival_time)) AS arrival_time, any_value(value) AS value
 FROM actions_chk WHERE NOT valid GROUP BY seq"""

@@ -89,6 +89,7 @@ JOB_PAIRS = {
     "sensor_max_job": (PJ.sensor_max_job, R.SENSOR_MAX_RECORD_LAST),
     "dashboard_report_job": (PJ.dashboard_report_job, R.DASHBOARD_REPORT),
     "order_lifecycle_job": (PJ.order_lifecycle_job, R.ORDER_LIFECYCLE),
+    "device_session_job": (PJ.device_session_job, R.DEVICE_VISITS),
     "order_timeout_job": (PJ.order_timeout_job, R.ORDER_TIMEOUTS),
     "user_history_job": (PJ.user_history_job, R.USER_HISTORY),
     "search_index_job": (PJ.search_index_job, R.SEARCH_INDEX),
