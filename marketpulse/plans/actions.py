@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpulse.operators import alerts, topics
+from marketpulse.operators import alerts, rings, topics
 from marketpulse.plans import commerce
 from marketpulse.session import materialize
 from marketpulse.sources.tables import read_table
@@ -45,5 +45,9 @@ def alert_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_devices_daily(coupon_alerts(spark, base_dir))
 
 
+def coupon_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rings.coupon_rings(coupon_alerts(spark, base_dir))
+
+
 def alert_account_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_account_orders(coupon_alerts(spark, base_dir), commerce.orders(spark, base_dir))

@@ -185,6 +185,18 @@ SELECT mid, minute, ts, uids, item_ids, events FROM (
   FROM alert_windows)
 WHERE rn = 1"""
 
+COUPON_RINGS = "WITH RECURSIVE" + WINDOWS_CTE.removeprefix("WITH") + """,
+stored AS (
+  SELECT mid, uids FROM alert_windows
+  QUALIFY row_number() OVER (PARTITION BY mid, CAST(floor(ts / 60000) AS BIGINT) ORDER BY window_end DESC) = 1),
+named AS (SELECT DISTINCT mid, uids[1] AS hub, unnest(uids) AS uid FROM stored),
+links AS (SELECT uid AS a, hub AS b FROM named UNION SELECT hub, uid FROM named),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+rings AS (SELECT a AS uid, min(b) AS ring FROM reach GROUP BY a)
+SELECT uid, ring, accounts, devices FROM rings JOIN (
+  SELECT ring, count(DISTINCT uid) AS accounts, count(DISTINCT mid) AS devices
+  FROM named JOIN rings USING (uid) GROUP BY ring) USING (ring)"""
+
 ALERT_DEVICES_DAILY = WINDOWS_CTE + """,
 stored AS (
   SELECT mid, ts FROM (

@@ -66,6 +66,7 @@ BATCH_PAIRS = {
     "device_retention": (PA.device_retention, R.DEVICE_RETENTION),
     "sale_detail_gaps": (PC.sale_detail_gaps, R.SALE_DETAIL_GAPS),
     "user_level_revenue": (PC.user_level_revenue, R.USER_LEVEL_REVENUE),
+    "coupon_rings": (PX.coupon_rings, R.COUPON_RINGS),
     "alert_account_orders": (PX.alert_account_orders, R.ALERT_ACCOUNT_ORDERS),
     "hot_items_daily": (PS.hot_items_daily, R.HOT_ITEMS_DAILY),
     "purchase_funnel": (PS.purchase_funnel, R.PURCHASE_FUNNEL),
