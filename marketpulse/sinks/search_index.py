@@ -23,7 +23,7 @@ from marketpulse.session import materialize
 from marketpulse.sinks import keyed_table as K
 
 COLUMNS = {"order_detail_id": "string", "sku_name": "string", "user_id": "string", "sku_price": "decimal(18,2)", "dt": "date"}
-PARTS = 32  # folders per day, and folders of pieces
+PARTS = 8  # folders per day, and folders of pieces; more of them make a small day's writing slow
 LONGEST = 3  # characters of a piece
 ID_CHARS = 6  # sales whose ids begin with the same characters are counted together
 
