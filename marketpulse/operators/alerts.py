@@ -5,9 +5,8 @@ took coupons there and nobody clicked an item. Windows are ``[s, s + 5 min)``
 on event time for every ``s`` that is a multiple of 5 s, so each action lies in
 60 windows. Actions are never copied into all of them:
 
-- Behaviour in every window: actions are folded into 5-second panes, and panes
-  into running totals from both ends of each five-minute block. A window covers
-  the end of one block and the start of the next, so it merges two totals.
+- Behaviour in every window: neighbouring windows mostly hold the same actions.
+  Their content is worked out once for each range of such windows.
 - Alerts: an account's coupons, and each click, cover a range of window starts.
   Running counts over the ends of these ranges tell where a device alerts, and
   details are collected only for the windows that are stored.
@@ -45,61 +44,36 @@ def by_time_chunk(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chunk", F.explode(both)).repartition("mid", "chunk")
 
 
-def device_panes(actions: DataFrame) -> DataFrame:
-    """Per device, chunk and 5-second pane: coupon users and items, the event
-    ids in (ts, seq) order and whether an item was clicked."""
-    dealt = by_time_chunk(actions.select("mid", "uid", "evid", "itemid", "ts", "seq", _pane().alias("pane")))
-    return (dealt.groupBy("mid", "chunk", "pane")
-            .agg(F.collect_set(F.when(_is("coupon"), F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(_is("coupon"), F.col("itemid"))).alias("item_ids"),
-                 F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(),
-                                                    F.struct("ts", "seq", "evid"))))["evid"]
-                 .alias("evs"),
-                 F.coalesce(F.bool_or(_is("clickItem")), F.lit(False)).alias("clicked")))
-
-
-def _total(panes: Column) -> Column:
-    """Several panes, in order, as one."""
-    return F.struct(F.array_distinct(F.flatten(panes["uids"])).alias("uids"),
-                    F.array_distinct(F.flatten(panes["item_ids"])).alias("item_ids"),
-                    F.flatten(panes["evs"]).alias("evs"), F.array_contains(panes["clicked"], True).alias("clicked"))
-
-
 def device_window_behaviour(actions: DataFrame) -> DataFrame:
-    """One row per (device, window) holding at least one action."""
-    block = F.floor(F.col("pane") / F.lit(PANES)).cast("bigint")
-    panes = device_panes(actions).withColumn("block", block).withColumn("own", F.struct("uids", "item_ids", "evs", "clicked"))
-    up = Window.partitionBy("mid", "chunk", "block").orderBy("pane")
-    down = Window.partitionBy("mid", "chunk", "block").orderBy(F.col("pane").desc())
-    start = F.col("block") * PANES
-    totals = panes.select(
-        "mid", "chunk", "pane", "block",
-        F.collect_list("own").over(up).alias("upto"), F.collect_list("own").over(down).alias("since"),
-        # Starts of the windows that begin between the pane before and this one.
-        F.greatest(start, F.coalesce(F.lag("pane").over(up) + 1, start)).alias("first"),
-        # Of those that end between this pane and the next.
-        F.least(start + PANES - 1, F.coalesce(F.lead("pane").over(up), start + PANES - 1)).alias("next"))
-    starts = lambda low, high: F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
-    inside = F.floor(F.col("block") / F.lit(BLOCKS)) == F.col("chunk")
-    follows = (F.col("block") > F.col("chunk") * BLOCKS)  # a window of this chunk ends in the block
-    sides = (totals.select("mid", "chunk", "pane", "first", "next", inside.alias("inside"), follows.alias("follows"),
-                           _total(F.col("upto")).alias("upto"), _total(F.reverse("since")).alias("since"))
-             .withColumn("sides", F.array(
-                 F.struct(F.when(F.col("inside"), starts(F.col("first"), F.col("pane"))).alias("starts"), F.col("since").alias("early"),
-                          F.lit(None).cast("struct<uids:array<string>,item_ids:array<string>,evs:array<string>,clicked:boolean>").alias("late")),
-                 F.struct(F.when(F.col("follows"), starts(F.col("pane") - PANES + 1, F.col("next") - PANES)).alias("starts"),
-                          F.lit(None).cast("struct<uids:array<string>,item_ids:array<string>,evs:array<string>,clicked:boolean>").alias("early"),
-                          F.col("upto").alias("late"))))
-             .select("mid", "chunk", F.explode("sides").alias("side"))
-             .select("mid", "chunk", F.explode("side.starts").alias("start"), "side.early", "side.late"))
-    both = sides.groupBy("mid", "chunk", "start").agg(F.first("early", True).alias("early"), F.first("late", True).alias("late"))
-    joined = lambda name: F.concat(*(F.coalesce(f"{side}.{name}", F.array().cast("array<string>")) for side in ("early", "late")))
+    """One row per (device, window) holding at least one action.
+
+    Windows are handled by the five-minute block in which they start. Their
+    content is worked out once for each range of starts with the same actions,
+    and then repeated for every window of the range."""
+    coupon = lambda name: F.when(_is("coupon"), F.col(name)).alias(name)
+    dealt = by_time_chunk(actions.select("mid", "ts", "seq", "evid", coupon("uid"), coupon("itemid"),
+                                         _is("clickItem").alias("clicked"), _pane().alias("pane")))
+    # Windows that hold an action start in its own block or in the one before.
+    own, first = F.floor(F.col("pane") / F.lit(PANES)).cast("bigint"), F.col("chunk") * BLOCKS
+    blocks = (dealt.withColumn("sides", F.array(own - 1, own)).withColumn("block", F.explode("sides"))
+              .where(F.col("block").between(first, first + BLOCKS - 1)).groupBy("mid", "chunk", "block")
+              .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid", "clicked", "pane"))).alias("held")))
+    low, high = F.col("block") * PANES, (F.col("block") + 1) * PANES
+    # Starts at which a pane leaves the window or another one enters it.
+    turns = F.transform("held.pane", lambda pane: F.when(pane < high, pane + 1).otherwise(pane - PANES + 1))
+    turns = F.sort_array(F.array_distinct(F.concat(F.array(low), turns, F.array(high))))
+    ranges = F.transform(F.slice("turns", 1, F.size("turns") - 1),
+                         lambda start, i: F.struct(start.alias("first"), (F.get("turns", i + 1) - 1).alias("last")))
+    held = F.filter("held", lambda action: action["pane"].between(F.col("range.first"), F.col("range.first") + PANES - 1))
+    distinct = lambda name: F.sort_array(F.array_except(f"held.{name}", F.array(F.lit(None).cast("string")))).alias(name)
+    contents = (blocks.withColumn("turns", turns).select("mid", "held", F.explode(ranges).alias("range"))
+                .select("mid", "range", held.alias("held")).where(F.size("held") > 0)
+                .select("mid", "range", distinct("uid"), distinct("itemid"), F.array_compact("held.evid").alias("events"),
+                        F.array_contains("held.clicked", True).alias("clicked")))
     begin = F.col("start") * PANE_MS
-    return both.select(
-        "mid", F.timestamp_millis(begin).alias("window_start"), F.timestamp_millis(begin + WINDOW_MS).alias("window_end"),
-        F.array_sort(F.array_distinct(joined("uids"))).alias("uids"), F.array_sort(F.array_distinct(joined("item_ids"))).alias("item_ids"),
-        joined("evs").alias("events"),
-        (F.coalesce("early.clicked", F.lit(False)) | F.coalesce("late.clicked", F.lit(False))).alias("clicked"))
+    return (contents.select("*", F.explode(F.sequence("range.first", "range.last")).alias("start"))
+            .select("mid", F.timestamp_millis(begin).alias("window_start"), F.timestamp_millis(begin + WINDOW_MS).alias("window_end"),
+                    F.col("uid").alias("uids"), F.col("itemid").alias("item_ids"), "events", "clicked"))
 
 
 def alert_ranges(actions: DataFrame, min_users: int = 3) -> DataFrame:

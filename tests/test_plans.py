@@ -96,6 +96,12 @@ def test_windows_are_made_after_the_last_shuffle(spark, sf):
     assert "sequence(" not in below
 
 
+def test_windows_are_not_grouped_or_sorted(spark, sf):
+    """There are up to 60 windows per action; each is complete when it is made."""
+    after = plan_text(PX.device_window_behaviour(spark, sf)).split("Generate explode(")[0]
+    assert not any(step in after for step in ("Aggregate", "Sort", "Window [", "Join"))
+
+
 def test_busy_devices_are_dealt_out_by_time_with_few_copies(spark, sf):
     actions = PX.actions(spark, sf).select("mid", alerts._pane().alias("pane"))
     dealt = alerts.by_time_chunk(actions)
