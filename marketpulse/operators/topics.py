@@ -45,10 +45,15 @@ def _checked(raw: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...]) ->
     return raw.select(*cols)
 
 
-def mark_valid(raw: DataFrame) -> DataFrame:
-    """Add ``valid`` (never NULL) to topic rows ``(seq, arrival_time, value)``,
-    ready to be filtered (used on micro-batches)."""
-    return _checked(raw, (), ("seq", "arrival_time", "value"))
+def mark_valid(raw: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``valid`` (never NULL) and the decoded ``fields`` to topic rows
+    ``(seq, arrival_time, value)``, ready to be filtered (used on micro-batches)."""
+    return _checked(raw, fields, ("seq", "arrival_time", "value"))
+
+
+def valid_messages(marked: DataFrame) -> DataFrame:
+    """The valid ones of messages that :func:`mark_valid` has decoded."""
+    return with_time_fields(marked.where("valid").drop("valid"))
 
 
 def _with_valid(raw: DataFrame) -> DataFrame:
@@ -94,8 +99,7 @@ def decode_batch(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """As :func:`decode_messages` for one micro-batch whose value-level
     de-duplication is left to a keyed sink (no shuffle here); ``value`` is kept
     as the message key."""
-    decoded = _checked(raw, fields, ("seq", "arrival_time", "value"))
-    return with_time_fields(decoded.where("valid").drop("valid"))
+    return valid_messages(mark_valid(raw, fields))
 
 
 def reject_messages(raw: DataFrame) -> DataFrame:

@@ -25,9 +25,10 @@ from marketpulse.streaming.runner import Trigger, start_foreach_batch
 DAU_KEY, EARLIEST = ("log_date", "mid"), ("ts", "seq")
 
 
-def quarantine(batch: DataFrame, path: str, batch_name: str) -> None:
-    """Store the batch's undecodable messages, keyed by seq, by landing day."""
-    rejects = (topics.mark_valid(batch).where(~F.col("valid"))
+def quarantine(marked: DataFrame, path: str, batch_name: str) -> None:
+    """Store the undecodable ones of a batch's marked messages, keyed by seq, by
+    landing day."""
+    rejects = (marked.where(~F.col("valid"))
                .select("seq", "arrival_time", "value",
                        F.to_date("arrival_time").alias("arrival_date")))
     K.append(rejects, path, ["arrival_date"], batch_name)
@@ -44,9 +45,9 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
     rejects_path = f"{out_dir}/rejects"
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        batch = batch.persist()
-        quarantine(batch, rejects_path, batch_name)
-        decoded = topics.decode_batch(batch, topics.LAUNCH_FIELDS)
+        marked = topics.mark_valid(batch, topics.LAUNCH_FIELDS).persist()
+        quarantine(marked, rejects_path, batch_name)
+        decoded = topics.valid_messages(marked)
         firsts = A.first_launch(decoded)
         K.append(firsts, dau_path, ["log_date"], batch_name)
         if hourly:
@@ -57,7 +58,7 @@ def dau_job(spark: SparkSession, launches: DataFrame, out_dir: str,
                       .groupBy("log_date", F.col("log_hour").alias("hour"))
                       .agg(F.count(F.lit(1)).alias("dau")))
             K.append_groups(counts, days, hourly_path, ["log_date"], batch_name)
-        batch.unpersist()
+        marked.unpersist()
 
     return start_foreach_batch(launches, handle, f"{out_dir}/_checkpoint", trigger, "dau_job")
 

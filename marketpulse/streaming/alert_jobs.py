@@ -45,11 +45,9 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
     actions_path, alerts_path = f"{out_dir}/actions", f"{out_dir}/alerts"
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        batch = batch.persist()
-        quarantine(batch, f"{out_dir}/rejects", batch_name)
-        decoded = (topics.decode_batch(batch, topics.ACTION_FIELDS)
-                   .withColumn("slot", _slot(F.col("ts"))))
-        decoded = decoded.persist()
+        marked = topics.mark_valid(batch, topics.ACTION_FIELDS).persist()
+        quarantine(marked, f"{out_dir}/rejects", batch_name)
+        decoded = topics.valid_messages(marked).withColumn("slot", _slot(F.col("ts")))
         K.append(decoded, actions_path, ["slot"], batch_name)
         # Alert hours a batch action can reach, and the action hours they read.
         reach = decoded.select("mid", F.explode(F.array_distinct(F.array(
@@ -60,15 +58,17 @@ def coupon_alert_job(spark: SparkSession, actions: DataFrame, out_dir: str,
         hours = sorted({r.slot for r in alert_slots.collect()})
         read_hours = sorted(set(hours) | {h - 1 for h in hours})
         devices = decoded.select("mid").distinct()
-        stored = K.best_per_key(K.read_all(spark, actions_path, decoded.schema)
-                                .where(F.col("slot").isin(read_hours))
-                                .join(devices, "mid", "left_semi"), ["value"], ["seq"])
+        # Copies of a message have equal fields. Kept, since the rule reads them twice.
+        stored = (K.read_all(spark, actions_path, decoded.schema)
+                  .where(F.col("slot").isin(read_hours)).join(devices, "mid", "left_semi")
+                  .groupBy("value", "mid", "uid", "evid", "itemid", "ts").agg(F.min("seq").alias("seq"))
+                  .drop("value").persist())
         fresh = (alerts.coupon_alerts(stored, min_users)
                  .withColumn("slot", _slot(F.col("ts")))
                  .join(reach, ["mid", "slot"], "left_semi"))
         K.append_groups(fresh, reach, alerts_path, ["slot"], batch_name)
-        decoded.unpersist()
-        batch.unpersist()
+        stored.unpersist()
+        marked.unpersist()
 
     return start_foreach_batch(actions, handle, f"{out_dir}/_checkpoint", trigger, "coupon_alert_job")
 

@@ -21,9 +21,11 @@ def device_session_job(spark: SparkSession, actions: DataFrame, out_dir: str, tr
     columns = [c.split()[0] for c in ACTION_SCHEMA.split(", ")]
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        quarantine(batch, f"{out_dir}/rejects", batch_name)
-        decoded = topics.decode_batch(batch, topics.ACTION_FIELDS).withColumn("message", F.sha2("value", 256))
+        marked = topics.mark_valid(batch, topics.ACTION_FIELDS).persist()
+        quarantine(marked, f"{out_dir}/rejects", batch_name)
+        decoded = topics.valid_messages(marked).withColumn("message", F.sha2("value", 256))
         K.append(decoded.select(columns), f"{out_dir}/actions", ["log_date"], batch_name)
+        marked.unpersist()
 
     return start_foreach_batch(actions, handle, f"{out_dir}/_checkpoint", trigger, "device_session_job")
 
